@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from adlake.operators import integrity as I
 from adlake.operators import normalize as N
+from adlake.plans import analytics as A
+from adlake.plans import approx as X
+from adlake.plans import quality as Q
 from adlake.plans import reports as R
 from adlake.plans.warehouse import Warehouse
 from adlake.sources.feeds import Feeds
@@ -125,3 +128,111 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 def check_references(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.from_root(spark, root)
     return I.unknown_references(wh.feeds.events, wh.campaign_keys, wh.user_keys)
+
+
+def reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    return Q.reject_summary(Warehouse.from_root(spark, root))
+
+
+def click_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    return Q.click_consistency_check(Feeds.read(spark, root).events)
+
+
+def flight_date_violations(spark: SparkSession, root: str) -> DataFrame:
+    return A.flight_date_violations(Warehouse.from_root(spark, root))
+
+
+def name_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    return Q.name_spelling_variants(Feeds.read(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return Q.late_arrival_report(Feeds.read(spark, root).events)
+
+
+# ----------------------------------------------------------- analytics ---
+
+def daily_campaign_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return A.daily_campaign_metrics(Warehouse.from_root(spark, root))
+
+
+def campaign_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return A.campaign_scorecard(Warehouse.from_root(spark, root))
+
+
+def location_device_rollup(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    wh = Warehouse.from_root(spark, root)
+    return A.location_device_rollup(wh, _as_of(wh, as_of), days)
+
+
+def interest_engagement(spark: SparkSession, root: str) -> DataFrame:
+    return A.interest_engagement(Warehouse.from_root(spark, root))
+
+
+def interest_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return A.interest_cooccurrence(Warehouse.from_root(spark, root))
+
+
+def audience_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return A.audience_breakdown(Warehouse.from_root(spark, root))
+
+
+def slot_size_performance(spark: SparkSession, root: str) -> DataFrame:
+    return A.slot_size_performance(Warehouse.from_root(spark, root))
+
+
+def campaign_reach(spark: SparkSession, root: str) -> DataFrame:
+    return A.campaign_reach(Warehouse.from_root(spark, root))
+
+
+def impression_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return A.impression_frequency(Warehouse.from_root(spark, root))
+
+
+def top_users_per_campaign(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    return A.top_users_per_campaign(Warehouse.from_root(spark, root), k)
+
+
+def inactive_campaigns(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    wh = Warehouse.from_root(spark, root)
+    return A.inactive_campaigns(wh, _as_of(wh, as_of), days)
+
+
+def signup_cohort_engagement(spark: SparkSession, root: str) -> DataFrame:
+    return A.signup_cohort_engagement(Warehouse.from_root(spark, root))
+
+
+def advertiser_campaign_rank(spark: SparkSession, root: str) -> DataFrame:
+    return A.advertiser_campaign_rank(Warehouse.from_root(spark, root))
+
+
+def advertiser_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
+    return A.advertiser_monthly_spend(Warehouse.from_root(spark, root))
+
+
+def hourly_ctr_profile(spark: SparkSession, root: str) -> DataFrame:
+    return A.hourly_ctr_profile(Warehouse.from_root(spark, root))
+
+
+def click_latency_stats(spark: SparkSession, root: str) -> DataFrame:
+    return A.click_latency_stats(Warehouse.from_root(spark, root))
+
+
+def budget_exhaustion_date(spark: SparkSession, root: str) -> DataFrame:
+    return A.budget_exhaustion_date(Warehouse.from_root(spark, root))
+
+
+def budget_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return A.budget_reconciliation(Warehouse.from_root(spark, root))
+
+
+def approx_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_campaign_reach(Warehouse.from_root(spark, root))
+
+
+def approx_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_cost_quantiles(Warehouse.from_root(spark, root))
+
+
+def approx_location_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_location_heavy_hitters(Warehouse.from_root(spark, root))
