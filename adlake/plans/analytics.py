@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adlake.functions import metrics as M
 from adlake.functions.timefn import month_start
-from adlake.operators.collated import fold_spellings
+from adlake.operators.collated import fold_spellings, with_canonical
 from adlake.operators.topk import rank_within_groups, top_k_per_group
 from adlake.plans.reports import recent_events
 from adlake.plans.warehouse import Warehouse
@@ -233,7 +233,8 @@ def click_latency_stats(wh: Warehouse) -> DataFrame:
                             & F.col("event_ts").isNotNull() & (F.col("click_ts") >= F.col("event_ts")))
     pre = (timed.select("device", F.timestamp_diff("SECOND", "event_ts", "click_ts").alias("latency"))
            .groupBy("device", "latency").agg(F.count(F.lit(1)).alias("n")))
-    hist = fold_spellings(pre, ["device"], ["latency"], ["n"])
+    # One spelling per device group across all latencies, then one row per latency.
+    hist = with_canonical(pre, "device").groupBy("device", "latency").agg(F.sum("n").alias("n"))
     group = F.col("device")
     w_all = Window.partitionBy(group)
     w_cum = Window.partitionBy(group).orderBy("latency").rowsBetween(Window.unboundedPreceding, 0)
