@@ -10,18 +10,25 @@ impression, so that a replayed feed reports on its own last 30 days.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlake import schema as S
 from adlake.operators import integrity as I
 from adlake.operators import normalize as N
 from adlake.plans import analytics as A
 from adlake.plans import approx as X
+from adlake.plans import landing_load as LL
+from adlake.plans import load as L
 from adlake.plans import quality as Q
 from adlake.plans import reports as R
 from adlake.plans.warehouse import Warehouse
-from adlake.sources.feeds import Feeds
+from adlake.session import fresh_work_dir
+from adlake.sources import landing as LD
+from adlake.sources.feeds import Feeds, read_landing_files
+from adlake.sources.jdbc import DERBY_DRIVER, derby_memory_url, read_jdbc, write_jdbc
 
 
 def default_as_of(wh: Warehouse) -> dt.date:
@@ -236,3 +243,77 @@ def approx_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_location_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
     return X.approx_location_heavy_hitters(Warehouse.from_root(spark, root))
+
+
+# ------------------------------------------------------ loads and sinks ---
+
+def load_warehouse(spark: SparkSession, root: str, batch_id: str = "initial-load",
+                   warehouse_root: str | None = None) -> DataFrame:
+    """Load the feeds into a warehouse folder (a fresh one unless given)."""
+    target = warehouse_root or fresh_work_dir(spark, "warehouse")
+    return L.load_warehouse(spark, Feeds.read(spark, root), target, batch_id)
+
+
+def resume_event_load(spark: SparkSession, root: str, warehouse_root: str | None = None,
+                      batches_per_commit: int = 0) -> DataFrame:
+    """Append pending event batches to the event table and return the table."""
+    target = warehouse_root or fresh_work_dir(spark, "events")
+    L.load_event_batches(spark, Feeds.read(spark, root), target, batches_per_commit)
+    return L.read_loaded_events(spark, target)
+
+
+def report_suite(spark: SparkSession, root: str, as_of=None, out_root: str | None = None) -> DataFrame:
+    wh = Warehouse.from_root(spark, root)
+    target = out_root or fresh_work_dir(spark, "reports")
+    return L.write_report_suite(spark, wh, target, _as_of(wh, as_of))
+
+
+def table_roundtrip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    target = path or fresh_work_dir(spark, "ad_event")
+    return L.table_roundtrip(spark, Warehouse.from_root(spark, root), target)
+
+
+def preview_campaigns(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    return L.preview_campaigns(Warehouse.from_root(spark, root), n)
+
+
+def export_to_database(spark: SparkSession, root: str, url: str | None = None,
+                       table: str = "CAMPAIGN_DIM", driver: str | None = None) -> DataFrame:
+    """Append the campaign dimension to a database table and read it back.
+
+    Without a URL the table goes to an embedded in-memory Derby database that
+    only this JVM sees.
+    """
+    if url is None:
+        url, driver = derby_memory_url(f"adlake_{uuid.uuid4().hex[:12]}"), DERBY_DRIVER
+    campaigns = Warehouse.from_root(spark, root).campaign
+    write_jdbc(campaigns, url, table, driver)
+    return read_jdbc(spark, url, table, S.CAMPAIGN, driver, partition_column="campaign_id")
+
+
+# ------------------------------------------------------ landing folder ---
+
+def detect_encodings(spark: SparkSession, root: str) -> DataFrame:
+    return LD.detect_encodings(read_landing_files(spark, root))
+
+
+def _landing_folder(spark: SparkSession, root: str) -> str:
+    """Write the landing table's files to a fresh folder (the landing folder stand-in)."""
+    folder = fresh_work_dir(spark, "landing")
+    LD.write_landing_folder(read_landing_files(spark, root), folder)
+    return folder
+
+
+def scan_csv(spark: SparkSession, root: str) -> DataFrame:
+    rows = LD.scan_feed(spark, _landing_folder(spark, root), "ad_events", path_filter="/ad_events_")
+    return rows.drop("modified_ts")
+
+
+def scan_csv_mixed_encoding(spark: SparkSession, root: str) -> DataFrame:
+    rows = LD.scan_feed(spark, _landing_folder(spark, root), "campaigns", path_filter="/campaigns_")
+    return rows.drop("modified_ts")
+
+
+def load_landing_files(spark: SparkSession, root: str, batch_id: str = "landing-load") -> DataFrame:
+    folder = _landing_folder(spark, root)
+    return LL.load_landing_folder(spark, folder, fresh_work_dir(spark, "warehouse"), batch_id)

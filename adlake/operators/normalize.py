@@ -44,12 +44,16 @@ def fresh_dimension(first_seen: DataFrame, name: str, id_col: str) -> DataFrame:
     return number_rows(first_seen, [F.col(FIRST)], id_col).select(id_col, name)
 
 
-def merge_dimension(stored: DataFrame, first_seen: DataFrame, name: str, id_col: str) -> DataFrame:
-    """Insert-if-absent: stored rows win; new names get ids after the largest stored id."""
+def new_dimension_rows(stored: DataFrame, first_seen: DataFrame, name: str, id_col: str) -> DataFrame:
+    """Names absent from ``stored``, numbered after its largest id in order of first appearance."""
     new = first_seen.join(stored, names_match(first_seen[name], stored[name]), "left_anti")
     start = _largest_id(stored, id_col) + 1
-    added = number_rows(new, [F.col(FIRST)], id_col, start=start).select(id_col, name)
-    return stored.select(id_col, name).unionByName(added)
+    return number_rows(new, [F.col(FIRST)], id_col, start=start).select(id_col, name)
+
+
+def merge_dimension(stored: DataFrame, first_seen: DataFrame, name: str, id_col: str) -> DataFrame:
+    """Insert-if-absent: stored rows win; new names get ids after the largest stored id."""
+    return stored.select(id_col, name).unionByName(new_dimension_rows(stored, first_seen, name, id_col))
 
 
 # ------------------------------------------------------------ advertisers ---
