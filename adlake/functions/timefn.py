@@ -43,3 +43,29 @@ def as_of_date(as_of) -> dt.date:
 def month_start(d: Column | str) -> Column:
     c = F.col(d) if isinstance(d, str) else d
     return F.trunc(c, "month")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The clock hour a zone-free timestamp falls in."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    into_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.date_part(F.lit("SECOND"), c))
+    return c - into_hour
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def as_instant(ts: Column | str) -> Column:
+    """A zone-free timestamp as the UTC instant with the same wall-clock reading.
+
+    Event-time watermarks and windows need zoned timestamps; going through
+    epoch microseconds keeps the conversion independent of the session zone.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c))
+
+
+def as_wall_clock(instant: Column | str) -> Column:
+    """The inverse of ``as_instant``."""
+    c = F.col(instant) if isinstance(instant, str) else instant
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(_EPOCH).cast("timestamp_ntz"))

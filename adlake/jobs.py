@@ -27,6 +27,8 @@ from adlake.plans import reports as R
 from adlake.plans.warehouse import Warehouse
 from adlake.session import fresh_work_dir
 from adlake.sources import landing as LD
+from adlake.streaming import events as SE
+from adlake.streaming import users as SU
 from adlake.sources.feeds import Feeds, read_landing_files
 from adlake.sources.jdbc import DERBY_DRIVER, derby_memory_url, read_jdbc, write_jdbc
 
@@ -317,3 +319,63 @@ def scan_csv_mixed_encoding(spark: SparkSession, root: str) -> DataFrame:
 def load_landing_files(spark: SparkSession, root: str, batch_id: str = "landing-load") -> DataFrame:
     folder = _landing_folder(spark, root)
     return LL.load_landing_folder(spark, folder, fresh_work_dir(spark, "warehouse"), batch_id)
+
+
+# ------------------------------------------------------------ streaming ---
+
+def _event_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return SE.feed_stream(spark, root, S.EVENT_FEED, "ad_event_feed.parquet", max_files_per_trigger)
+
+
+def stream_event_load(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the impression feed into the event table; return the table once caught up."""
+    wh = Warehouse.from_root(spark, root)
+    base = work_dir or fresh_work_dir(spark, "stream-events")
+    SE.start_event_load(_event_stream(spark, root), wh.campaign_keys, wh.user_keys,
+                        f"{base}/ad_event", f"{base}/quarantine", f"{base}/_checkpoint").awaitTermination()
+    return SE.read_epoch_table(spark, f"{base}/ad_event", S.AD_EVENT)
+
+
+def stream_campaign_totals(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    wh = Warehouse.from_root(spark, root)
+    base = work_dir or fresh_work_dir(spark, "stream-totals")
+    accepted = SE.accepted_stream(_event_stream(spark, root), wh.campaign_keys, wh.user_keys)
+    SE.start_campaign_totals(accepted, f"{base}/totals", f"{base}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/totals").select("campaign_id", "impressions", "clicks", "spend", "revenue")
+
+
+def stream_hourly_device_metrics(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    wh = Warehouse.from_root(spark, root)
+    base = work_dir or fresh_work_dir(spark, "stream-hourly")
+    accepted = SE.accepted_stream(_event_stream(spark, root), wh.campaign_keys, wh.user_keys)
+    SE.start_hourly_device_metrics(accepted, f"{base}/hourly", f"{base}/_checkpoint").awaitTermination()
+    emitted = spark.read.parquet(f"{base}/hourly")
+    # The feed has fully arrived: hours still open at its end are counted whole.
+    return SE.hourly_device_metrics(emitted, wh.events)
+
+
+def stream_budget_alerts(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    wh = Warehouse.from_root(spark, root)
+    base = work_dir or fresh_work_dir(spark, "stream-alerts")
+    lines = I.accepted_event_lines(_event_stream(spark, root), wh.campaign_keys, wh.user_keys)
+    # Budgets straight from the kept campaign lines: the advertiser lookup is not needed here.
+    budgets = N.kept_campaign_lines(wh.feeds.campaigns).where(F.col("budget") > 0).select("campaign_id", "budget")
+    SE.start_budget_alerts(lines, budgets, f"{base}/alerts", f"{base}/_checkpoint").awaitTermination()
+    return SE.budget_alerts(spark.read.parquet(f"{base}/alerts"))
+
+
+def stream_user_profile_load(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    base = work_dir or fresh_work_dir(spark, "stream-users")
+    users = SE.feed_stream(spark, root, S.USER_FEED, "user_feed.parquet")
+    SU.start_user_profile_load(users, f"{base}/user_profile", f"{base}/_checkpoint").awaitTermination()
+    return SU.read_user_table(spark, f"{base}/user_profile")
+
+
+def stream_late_event_quarantine(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Accepted impressions that arrived after their hour had closed."""
+    wh = Warehouse.from_root(spark, root)
+    base = work_dir or fresh_work_dir(spark, "stream-late")
+    accepted = SE.accepted_stream(_event_stream(spark, root), wh.campaign_keys, wh.user_keys)
+    SE.start_late_event_quarantine(accepted, f"{base}/on_time", f"{base}/late", f"{base}/_watermark",
+                                   f"{base}/_checkpoint").awaitTermination()
+    return spark.read.option("basePath", f"{base}/late").parquet(f"{base}/late").drop("ingest_epoch")
