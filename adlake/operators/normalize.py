@@ -34,9 +34,9 @@ def first_spellings(tokens: DataFrame, name: str, position_cols: list[str]) -> D
     return per_name.select(F.col(f"_m.{name}").alias(name), F.col(f"_m.{FIRST}").alias(FIRST))
 
 
-def _largest_id(stored: DataFrame, id_col: str) -> int:
-    # One scalar from a stored dimension table.
-    return stored.agg(F.max(id_col)).first()[0] or 0
+def _next_id(stored: DataFrame, id_col: str):
+    """The largest stored id plus one, as a scalar subquery Spark evaluates once."""
+    return stored.agg((F.coalesce(F.max(id_col), F.lit(0)) + 1).cast("long")).scalar()
 
 
 def fresh_dimension(first_seen: DataFrame, name: str, id_col: str) -> DataFrame:
@@ -47,8 +47,7 @@ def fresh_dimension(first_seen: DataFrame, name: str, id_col: str) -> DataFrame:
 def new_dimension_rows(stored: DataFrame, first_seen: DataFrame, name: str, id_col: str) -> DataFrame:
     """Names absent from ``stored``, numbered after its largest id in order of first appearance."""
     new = first_seen.join(stored, names_match(first_seen[name], stored[name]), "left_anti")
-    start = _largest_id(stored, id_col) + 1
-    return number_rows(new, [F.col(FIRST)], id_col, start=start).select(id_col, name)
+    return number_rows(new, [F.col(FIRST)], id_col, start=_next_id(stored, id_col)).select(id_col, name)
 
 
 def merge_dimension(stored: DataFrame, first_seen: DataFrame, name: str, id_col: str) -> DataFrame:
@@ -79,6 +78,12 @@ def kept_campaign_lines(campaigns: DataFrame) -> DataFrame:
     return classify_keyed_feed(campaigns, S.CAMPAIGNS).where(F.col(REASON).isNull()).drop(REASON)
 
 
+def campaign_attributes(campaigns: DataFrame) -> DataFrame:
+    """The campaign dimension without its advertiser id: no advertiser lookup needed."""
+    kept = kept_campaign_lines(campaigns)
+    return kept.select(*[F.col(f.name) for f in S.CAMPAIGN.fields if f.name != "advertiser_id"])
+
+
 def dim_campaign(campaigns: DataFrame, advertiser: DataFrame) -> DataFrame:
     """One row per campaign id: its first valid line, with the advertiser's id.
 

@@ -125,7 +125,7 @@ def slot_size_performance(wh: Warehouse) -> DataFrame:
     """Delivery, CTR, spend and CPM per ad slot size of the campaign, all time."""
     per_campaign = wh.events.groupBy("campaign_id").agg(
         M.impressions().alias("impressions"), M.click_count().alias("clicks"), F.sum("ad_cost").alias("spend"))
-    pre = (per_campaign.join(wh.campaign.select("campaign_id", "ad_slot_size"), "campaign_id")
+    pre = (per_campaign.join(wh.campaign_info.select("campaign_id", "ad_slot_size"), "campaign_id")
            .groupBy("ad_slot_size").agg(F.sum("impressions").alias("impressions"),
                                         F.sum("clicks").alias("clicks"),
                                         F.sum("spend").cast("decimal(20,2)").alias("spend")))
@@ -255,7 +255,7 @@ def budget_exhaustion_date(wh: Warehouse) -> DataFrame:
     ever holds more than one day of one campaign.
     """
     costs = wh.events.where(F.col("event_ts").isNotNull() & F.col("ad_cost").isNotNull())
-    budgets = wh.campaign.where(F.col("budget") > 0).select("campaign_id", "budget")
+    budgets = wh.campaign_info.where(F.col("budget") > 0).select("campaign_id", "budget")
     daily = costs.groupBy("campaign_id", "event_date").agg(F.sum("ad_cost").alias("day_spend"))
     w = Window.partitionBy("campaign_id").orderBy("event_date")
     running = (daily.join(budgets, "campaign_id")
@@ -281,7 +281,7 @@ def budget_exhaustion_date(wh: Warehouse) -> DataFrame:
 def budget_reconciliation(wh: Warehouse) -> DataFrame:
     """Reported remaining budget against budget minus recorded spend, per campaign."""
     spent = wh.events.groupBy("campaign_id").agg(F.sum("ad_cost").alias("_spent"))
-    joined = wh.campaign.select("campaign_id", "budget", "remaining_budget").join(spent, "campaign_id", "left")
+    joined = wh.campaign_info.select("campaign_id", "budget", "remaining_budget").join(spent, "campaign_id", "left")
     spent_col = F.coalesce("_spent", F.lit(0)).cast("decimal(20,2)")
     implied = (F.col("budget") - spent_col).cast("decimal(20,2)")
     return joined.select("campaign_id", "budget", "remaining_budget", spent_col.alias("spent"),
@@ -293,7 +293,7 @@ def flight_date_violations(wh: Warehouse) -> DataFrame:
     """Impressions dated before a campaign's start or after its end."""
     per_day = wh.events.where(F.col("event_date").isNotNull()).groupBy("campaign_id", "event_date").agg(
         M.impressions().alias("n"), F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi"))
-    flights = wh.campaign.select("campaign_id", "campaign_start_date", "campaign_end_date")
+    flights = wh.campaign_info.select("campaign_id", "campaign_start_date", "campaign_end_date")
     j = per_day.join(flights, "campaign_id")
     before = F.coalesce(F.col("event_date") < F.col("campaign_start_date"), F.lit(False))
     after = F.coalesce(F.col("event_date") > F.col("campaign_end_date"), F.lit(False))

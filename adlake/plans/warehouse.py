@@ -36,6 +36,11 @@ class Warehouse:
     def campaign(self) -> DataFrame:
         return N.dim_campaign(self.feeds.campaigns, self.advertiser)
 
+    @cached_property
+    def campaign_info(self) -> DataFrame:
+        """Campaign attributes for reports that do not need the advertiser id."""
+        return N.campaign_attributes(self.feeds.campaigns)
+
     @cached_property
     def user_profile(self) -> DataFrame:
         return N.dim_user_profile(self.feeds.users)
