@@ -45,8 +45,8 @@ def number_rows(df: DataFrame, order: list[Column | str], id_col: str,
 
 
 def row_fingerprint(columns: list[str]) -> Column:
-    """A stable text rendering of a row; NULL fields are omitted by name."""
-    return F.to_json(F.struct(*[F.col(c) for c in columns]))
+    """A stable text rendering of a row, with an explicit marker for NULL fields."""
+    return F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0002")) for c in columns])
 
 
 def uuid_layout(hex32: Column) -> Column:
@@ -60,13 +60,13 @@ def with_event_ids(events: DataFrame, content_columns: list[str], batch_col: str
                    id_col: str = "event_id") -> DataFrame:
     """Give every row a stable 36-character id.
 
-    Rows are shuffled by (batch, row fingerprint); identical rows share a
-    partition and are numbered 1, 2, ... there. The group of identical rows is
-    tiny, so this shuffle has no hot key even when one campaign is.
+    Identical rows are counted with a hash aggregate (one shuffle keyed by the
+    whole row, so no key is hot even when a campaign is) and expanded again,
+    numbered 1..n; the id hashes the batch, the row and that number.
     """
-    fp = "_adlake_fp"
-    with_fp = events.withColumn(fp, F.sha2(row_fingerprint([batch_col] + [c for c in content_columns if c != batch_col]), 256))
-    occurrence = F.row_number().over(Window.partitionBy(batch_col, fp).orderBy(fp))
-    return (with_fp
-            .withColumn(id_col, uuid_layout(F.md5(F.concat_ws("|", F.col(fp), occurrence.cast("string")))))
-            .drop(fp))
+    cols = [batch_col] + [c for c in content_columns if c != batch_col]
+    counted = events.groupBy(*cols).agg(F.count(F.lit(1)).cast("int").alias("_adlake_n"))
+    expanded = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_adlake_n"))).alias("_adlake_occ"))
+    key = F.concat_ws("\u0003", row_fingerprint(cols), F.col("_adlake_occ").cast("string"))
+    return (expanded.withColumn(id_col, uuid_layout(F.md5(key))).drop("_adlake_occ")
+            .select(id_col, *[c for c in events.columns]))
