@@ -22,6 +22,7 @@ from adlake.plans import analytics as A
 from adlake.plans import approx as X
 from adlake.plans import landing_load as LL
 from adlake.plans import load as L
+from adlake.plans import models as MD
 from adlake.plans import quality as Q
 from adlake.plans import reports as R
 from adlake.plans.warehouse import Warehouse
@@ -379,3 +380,21 @@ def stream_late_event_quarantine(spark: SparkSession, root: str, work_dir: str |
     SE.start_late_event_quarantine(accepted, f"{base}/on_time", f"{base}/late", f"{base}/_watermark",
                                    f"{base}/_checkpoint").awaitTermination()
     return spark.read.option("basePath", f"{base}/late").parquet(f"{base}/late").drop("ingest_epoch")
+
+
+# --------------------------------------------------------------- models ---
+
+def click_model(spark: SparkSession, root: str, split_date=None, holdout_days: int = 15,
+                model_path: str | None = None) -> DataFrame:
+    """Train on earlier days and report ROC AUC on the last ``holdout_days`` (or from ``split_date``)."""
+    wh = Warehouse.from_root(spark, root)
+    split = split_date or (default_as_of(wh) - dt.timedelta(days=holdout_days))
+    return MD.click_model(spark, wh, split, model_path or fresh_work_dir(spark, "click-model"))
+
+
+def user_clusters(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
+    return MD.user_clusters(Warehouse.from_root(spark, root), k)
+
+
+def campaign_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return MD.campaign_recommendations(Warehouse.from_root(spark, root), k)
