@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adlake import schema as S
 from adlake.operators.integrity import REASON
 from adlake.plans import load as L
+from adlake.session import checkpoint_root
 from adlake.sources import landing as LD
 from adlake.sources.feeds import Feeds
 
@@ -85,7 +86,8 @@ def cast_feed(text_rows: DataFrame, feed: str) -> DataFrame:
 
 def load_landing_folder(spark: SparkSession, folder: str, warehouse_root: str, load_id: str) -> DataFrame:
     """Load every feed file of the folder into a fresh warehouse; counts per table."""
-    cast = {feed: cast_feed(LD.scan_feed(spark, folder, feed), feed).persist() for feed in LD.FEED_COLUMNS}
+    checkpoint_root(spark)
+    cast = {feed: cast_feed(LD.scan_feed(spark, folder, feed), feed).checkpoint() for feed in LD.FEED_COLUMNS}
     uncastable = {feed: df.where(F.col(REASON).isNotNull()).count() for feed, df in cast.items()}
     good = {feed: df.where(F.col(REASON).isNull()).drop(REASON) for feed, df in cast.items()}
     feeds = Feeds.without_stored_dimensions(spark, good[S.CAMPAIGNS], good[S.USERS], good[S.AD_EVENTS])
@@ -96,6 +98,4 @@ def load_landing_folder(spark: SparkSession, folder: str, warehouse_root: str, l
     extra = F.coalesce(F.create_map(*[x for t, f in L.REJECTS_FOR.items()
                                       for x in (F.lit(t), F.lit(uncastable[f]))])[F.col("table_name")], F.lit(0))
     out = counts.select("table_name", "rows_loaded", (F.col("rows_rejected") + extra).cast("long").alias("rows_rejected"))
-    for df in cast.values():
-        df.unpersist()
     return out

@@ -170,14 +170,19 @@ def start_budget_alerts(accepted_lines: DataFrame, budgets: DataFrame, table: st
     def _crossing(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Advance one campaign's running spend over this micro-batch's rows, in received order."""
         spent, alerted = state.get if state.exists else (0, False)
-        rows = pd.concat(list(chunks), ignore_index=True)
-        per_ts = rows.groupby("received_ts", sort=True)["cost_cents"].sum()
-        budget = int(rows["budget_cents"].iloc[0])
+        # Reduce each chunk to spend per arrival time, so a busy campaign's
+        # micro-batch never has to be held row by row.
+        parts, budget, threshold = [], 0, 0
+        for chunk in chunks:
+            parts.append(chunk.groupby("received_ts")["cost_cents"].sum())
+            budget = int(chunk["budget_cents"].iloc[0])
+            threshold = int(chunk["threshold_hundredths"].iloc[0])
+        per_ts = pd.concat(parts).groupby(level=0).sum().sort_index()
         if not alerted and budget > 0:
             running = spent + per_ts.cumsum()
             # round(100 * spent / budget, 2) >= threshold, in integer hundredths, halves up.
             hundredths = (2 * 10000 * running + budget) // (2 * budget)
-            hit = hundredths[hundredths >= int(rows["threshold_hundredths"].iloc[0])]
+            hit = hundredths[hundredths >= threshold]
             if len(hit):
                 t = hit.index[0]
                 alerted = True
