@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlake.session import checkpoint_root
+
 _PART = "_adlake_part"
 _LOCAL = "_adlake_local"
 _BEFORE = "_adlake_before"
@@ -32,6 +34,11 @@ def number_rows(df: DataFrame, order: list[Column | str], id_col: str,
     local = (ordered
              .withColumn(_PART, F.spark_partition_id())
              .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)))
+    # Partition ids and positions depend on how this one evaluation was
+    # partitioned; both branches below must see the same evaluation, so it is
+    # written once to the shared checkpoint folder.
+    checkpoint_root(df.sparkSession)
+    local = local.checkpoint()
     # One row per partition: bounded by the partition count, safe to broadcast.
     sizes = local.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

@@ -124,3 +124,18 @@ def test_jdbc_roundtrip(spark):
     want = Warehouse.from_root(spark, scale_dir(SMALL)).campaign
     assert back.schema == want.schema
     assert multiset(back, ()) == multiset(want, ())
+
+
+def test_load_counts_match_the_merged_dimensions(spark, work_dir):
+    from adlake.operators import normalize as N
+    feeds = Feeds.read(spark, scale_dir("sf0.01"))
+    counts = {r.table_name: r.rows_loaded for r in L.load_warehouse(spark, feeds, work_dir, "b1").collect()}
+    merged = N.merge_advertisers(feeds.campaigns, feeds.known_advertisers)
+    assert counts["advertiser"] == merged.count() - feeds.known_advertisers.count()
+    stored = TB.read_table(spark, work_dir, "advertiser")
+    assert {tuple(r) for r in stored.collect()} == {tuple(r) for r in merged.collect()}
+    ids = sorted(r[0] for r in stored.collect())
+    known_max = feeds.known_advertisers.agg(F.max("advertiser_id")).first()[0]
+    assert [i for i in ids if i > known_max] == list(range(known_max + 1, known_max + 1 + counts["advertiser"]))
+    wh = Warehouse(feeds)
+    assert counts["interest"] == wh.interest.count() - feeds.known_interests.count()
