@@ -36,8 +36,8 @@ from adlake.sources.jdbc import DERBY_DRIVER, derby_memory_url, read_jdbc, write
 
 def default_as_of(wh: Warehouse) -> dt.date:
     """The day after the latest delivered event time (one scalar aggregate)."""
-    latest = wh.feeds.events.agg(F.max("event_ts")).first()[0]
-    return (latest.date() if latest else dt.date.today()) + dt.timedelta(days=1)
+    latest = wh.latest_event_date()
+    return (latest or dt.date.today()) + dt.timedelta(days=1)
 
 
 def _as_of(wh: Warehouse, as_of):

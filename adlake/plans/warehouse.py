@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlake import schema as S
 from adlake.operators import integrity as I
@@ -82,5 +83,77 @@ class Warehouse:
         """The fact as stored, with event ids."""
         return N.fact_ad_event(self.accepted_event_lines)
 
+    def events_since(self, cutoff) -> DataFrame:
+        """Fact rows (no ids) with event_ts at or after ``cutoff`` (a zone-free timestamp literal).
+
+        The bound is applied to the delivered timestamp, which is exact because
+        a time rounds up to the cutoff only from at most half a second before
+        it, so the filter reaches the Parquet scan.
+        """
+        raw = self.accepted_event_lines.where(F.col("event_ts") >= cutoff - F.expr("INTERVAL '0.5' SECOND"))
+        return N.conform_events(raw).where(F.col("event_ts") >= cutoff)
+
+    def latest_event_date(self):
+        """The date of the latest delivered event time (one scalar aggregate)."""
+        latest = self.feeds.events.agg(F.max("event_ts")).first()[0]
+        return latest.date() if latest else None
+
+    def table(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
+
+class StoredWarehouse:
+    """The warehouse as written by a load: the same members, read from ``root``.
+
+    Reports accept either kind. Reading the stored fact with a time bound also
+    bounds ``event_date``, so only the matching date partitions are read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def _read(self, name: str) -> DataFrame:
+        from adlake.sources.tables import read_table
+        return read_table(self.spark, self.root, name)
+
+    @cached_property
+    def advertiser(self) -> DataFrame:
+        return self._read("advertiser")
+
+    @cached_property
+    def campaign(self) -> DataFrame:
+        return self._read("campaign")
+
+    @cached_property
+    def campaign_info(self) -> DataFrame:
+        return self.campaign.drop("advertiser_id")
+
+    @cached_property
+    def user_profile(self) -> DataFrame:
+        return self._read("user_profile")
+
+    @cached_property
+    def interest(self) -> DataFrame:
+        return self._read("interest")
+
+    @cached_property
+    def user_interest(self) -> DataFrame:
+        return self._read("user_interest")
+
+    @cached_property
+    def ad_event(self) -> DataFrame:
+        from adlake.sources.tables import read_event_table, table_path
+        return read_event_table(self.spark, table_path(self.root, "ad_event"))
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return self.ad_event.drop("event_id")
+
+    def events_since(self, cutoff) -> DataFrame:
+        return self.events.where((F.col("event_date") >= F.to_date(cutoff)) & (F.col("event_ts") >= cutoff))
+
+    def latest_event_date(self):
+        return self.events.agg(F.max("event_date")).first()[0]
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

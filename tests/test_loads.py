@@ -139,3 +139,19 @@ def test_load_counts_match_the_merged_dimensions(spark, work_dir):
     assert [i for i in ids if i > known_max] == list(range(known_max + 1, known_max + 1 + counts["advertiser"]))
     wh = Warehouse(feeds)
     assert counts["interest"] == wh.interest.count() - feeds.known_interests.count()
+
+
+def test_reports_over_the_stored_warehouse(spark, work_dir):
+    from adlake.plans import analytics as A
+    from adlake.plans import reports as R
+    from adlake.plans.warehouse import StoredWarehouse
+    feeds = Feeds.read(spark, scale_dir(SMALL))
+    L.load_warehouse(spark, feeds, work_dir, "b1")
+    fresh, stored = Warehouse(feeds), StoredWarehouse(spark, work_dir)
+    for name in R.STANDARD_REPORTS:
+        a = [tuple(r) for r in R.standard_report(fresh, name, "2025-05-01").collect()]
+        b = [tuple(r) for r in R.standard_report(stored, name, "2025-05-01").collect()]
+        assert a == b, name
+    assert multiset(A.campaign_scorecard(fresh), ()) == multiset(A.campaign_scorecard(stored), ())
+    plan = R.device_performance(stored, "2025-05-01")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
