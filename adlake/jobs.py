@@ -47,35 +47,42 @@ def _as_of(wh: Warehouse, as_of):
 # ------------------------------------------------------------- reports ---
 
 def campaign_performance(spark: SparkSession, root: str, as_of=None, days: int = 30, k: int = 5) -> DataFrame:
+    """Top k campaigns by click-through rate over the trailing window."""
     wh = Warehouse.from_root(spark, root)
     return R.campaign_performance(wh, _as_of(wh, as_of), days, k)
 
 
 def advertiser_spending(spark: SparkSession, root: str, as_of=None, days: int = 30, k: int = 5) -> DataFrame:
+    """Top k advertiser and campaign-budget pairs by spend over the trailing window."""
     wh = Warehouse.from_root(spark, root)
     return R.advertiser_spending(wh, _as_of(wh, as_of), days, k)
 
 
 def cost_efficiency(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    """Cost per click, cost per thousand and return on spend per campaign and event location with clicks."""
     wh = Warehouse.from_root(spark, root)
     return R.cost_efficiency(wh, _as_of(wh, as_of), days)
 
 
 def regional_analysis(spark: SparkSession, root: str, as_of=None, days: int = 30, k: int = 10) -> DataFrame:
+    """Top k event locations by revenue over the trailing window."""
     wh = Warehouse.from_root(spark, root)
     return R.regional_analysis(wh, _as_of(wh, as_of), days, k)
 
 
 def user_engagement(spark: SparkSession, root: str, as_of=None, days: int = 30, k: int = 10) -> DataFrame:
+    """Top k users by clicks over the trailing window, with their profile demographics."""
     wh = Warehouse.from_root(spark, root)
     return R.user_engagement(wh, _as_of(wh, as_of), days, k)
 
 
 def budget_consumption(spark: SparkSession, root: str, threshold: float = 80) -> DataFrame:
+    """Campaigns whose all-time spend reached ``threshold`` percent of their budget."""
     return R.budget_consumption(Warehouse.from_root(spark, root), threshold)
 
 
 def device_performance(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    """Click-through rate, average cost and revenue per device over the trailing window."""
     wh = Warehouse.from_root(spark, root)
     return R.device_performance(wh, _as_of(wh, as_of), days)
 
@@ -83,168 +90,207 @@ def device_performance(spark: SparkSession, root: str, as_of=None, days: int = 3
 # ------------------------------------------------------ warehouse build ---
 
 def dim_advertiser(spark: SparkSession, root: str) -> DataFrame:
+    """A fresh advertiser dimension from the campaign feed, numbered in order of first appearance."""
     return N.dim_advertiser(Feeds.read(spark, root).campaigns)
 
 
 def merge_advertisers(spark: SparkSession, root: str) -> DataFrame:
+    """The stored advertiser table plus advertisers first seen in the campaign feed."""
     return Warehouse.from_root(spark, root).advertiser
 
 
 def dim_campaign(spark: SparkSession, root: str) -> DataFrame:
+    """The campaign dimension: first valid line per campaign id, advertiser name replaced by its id."""
     return Warehouse.from_root(spark, root).campaign
 
 
 def dim_user_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The user dimension: first valid line per user id, values as delivered."""
     return Warehouse.from_root(spark, root).user_profile
 
 
 def explode_interests(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listed interest topic of each user, stripped of surrounding white space."""
     return Warehouse.from_root(spark, root).interest_tokens.select("user_id", "pos", "interest")
 
 
 def dim_interest(spark: SparkSession, root: str) -> DataFrame:
+    """A fresh interest dimension, numbered in order of first appearance."""
     return N.dim_interest(Feeds.read(spark, root).users)
 
 
 def merge_interests(spark: SparkSession, root: str) -> DataFrame:
+    """The stored interest table plus topics first seen in the user profiles."""
     return Warehouse.from_root(spark, root).interest
 
 
 def bridge_user_interest(spark: SparkSession, root: str) -> DataFrame:
+    """Each user linked once to each of their interests."""
     return Warehouse.from_root(spark, root).user_interest
 
 
 def fact_ad_event(spark: SparkSession, root: str) -> DataFrame:
+    """The impression fact: accepted event lines with stable ids, whole-second times and a boolean click."""
     return Warehouse.from_root(spark, root).ad_event
 
 
 # -------------------------------------------------------------- checks ---
 
 def conform_types(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows rejected for over-long text, per feed and first broken limit."""
     f = Feeds.read(spark, root)
     return I.length_rejects(f.campaigns, f.users, f.events)
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign and user feed lines that repeat an earlier line's key, with the line kept."""
     f = Feeds.read(spark, root)
     return I.repeated_keys(f.campaigns, f.users)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows missing each required value, zero counts included."""
     f = Feeds.read(spark, root)
     return I.null_counts(f.campaigns, f.users, f.events)
 
 
 def check_references(spark: SparkSession, root: str) -> DataFrame:
+    """Events naming a campaign or user the warehouse does not hold, per missing id."""
     wh = Warehouse.from_root(spark, root)
     return I.unknown_references(wh.feeds.events, wh.campaign_keys, wh.user_keys)
 
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the load quarantines, per feed, feed file and reason."""
     return Q.reject_summary(Warehouse.from_root(spark, root))
 
 
 def click_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions whose click flag and click time disagree, per campaign and kind."""
     return Q.click_consistency_check(Feeds.read(spark, root).events)
 
 
 def flight_date_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions dated outside their campaign's flight, per campaign."""
     return A.flight_date_violations(Warehouse.from_root(spark, root))
 
 
 def name_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings of advertisers, devices and locations that compare equal ignoring case and accents."""
     return Q.name_spelling_variants(Feeds.read(spark, root))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """How late impressions arrive after they happen, per arrival date."""
     return Q.late_arrival_report(Feeds.read(spark, root).events)
 
 
 # ----------------------------------------------------------- analytics ---
 
 def daily_campaign_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions, clicks, spend and revenue per campaign and event date."""
     return A.daily_campaign_metrics(Warehouse.from_root(spark, root))
 
 
 def campaign_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One all-time row per campaign, with or without events."""
     return A.campaign_scorecard(Warehouse.from_root(spark, root))
 
 
 def location_device_rollup(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    """Windowed totals per location and device, with location subtotals and a grand total."""
     wh = Warehouse.from_root(spark, root)
     return A.location_device_rollup(wh, _as_of(wh, as_of), days)
 
 
 def interest_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Audience, impressions and clicks per interest; users count under each interest they hold."""
     return A.interest_engagement(Warehouse.from_root(spark, root))
 
 
 def interest_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Users holding each pair of interests together."""
     return A.interest_cooccurrence(Warehouse.from_root(spark, root))
 
 
 def audience_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Users, impressions and clicks per profile gender and age."""
     return A.audience_breakdown(Warehouse.from_root(spark, root))
 
 
 def slot_size_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery, click-through rate, spend and CPM per ad slot size."""
     return A.slot_size_performance(Warehouse.from_root(spark, root))
 
 
 def campaign_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct users and average frequency per campaign."""
     return A.campaign_reach(Warehouse.from_root(spark, root))
 
 
 def impression_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """How many (campaign, user) pairs saw the campaign once, twice and so on."""
     return A.impression_frequency(Warehouse.from_root(spark, root))
 
 
 def top_users_per_campaign(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The k users of each campaign with most clicks."""
     return A.top_users_per_campaign(Warehouse.from_root(spark, root), k)
 
 
 def inactive_campaigns(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    """Campaigns with no impression in the trailing window, with their latest one."""
     wh = Warehouse.from_root(spark, root)
     return A.inactive_campaigns(wh, _as_of(wh, as_of), days)
 
 
 def signup_cohort_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Users, active users, impressions and clicks per signup month."""
     return A.signup_cohort_engagement(Warehouse.from_root(spark, root))
 
 
 def advertiser_campaign_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Each campaign's spend rank within its advertiser and share of the advertiser's spend."""
     return A.advertiser_campaign_rank(Warehouse.from_root(spark, root))
 
 
 def advertiser_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns, impressions, clicks, spend and revenue per advertiser and month."""
     return A.advertiser_monthly_spend(Warehouse.from_root(spark, root))
 
 
 def hourly_ctr_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Click-through rate per hour of day and device."""
     return A.hourly_ctr_profile(Warehouse.from_root(spark, root))
 
 
 def click_latency_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, lower median and maximum seconds from impression to click, per device."""
     return A.click_latency_stats(Warehouse.from_root(spark, root))
 
 
 def budget_exhaustion_date(spark: SparkSession, root: str) -> DataFrame:
+    """When each campaign's running spend first reached its full budget."""
     return A.budget_exhaustion_date(Warehouse.from_root(spark, root))
 
 
 def budget_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Reported remaining budget against budget minus recorded spend, per campaign."""
     return A.budget_reconciliation(Warehouse.from_root(spark, root))
 
 
 def approx_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users per campaign from mergeable sketches."""
     return X.approx_campaign_reach(Warehouse.from_root(spark, root))
 
 
 def approx_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the price paid, per device."""
     return X.approx_cost_quantiles(Warehouse.from_root(spark, root))
 
 
 def approx_location_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Event locations carrying at least one percent of all impressions."""
     return X.approx_location_heavy_hitters(Warehouse.from_root(spark, root))
 
 
@@ -266,17 +312,20 @@ def resume_event_load(spark: SparkSession, root: str, warehouse_root: str | None
 
 
 def report_suite(spark: SparkSession, root: str, as_of=None, out_root: str | None = None) -> DataFrame:
+    """Write the seven standard reports, each to its own folder; a rerun replaces them."""
     wh = Warehouse.from_root(spark, root)
     target = out_root or fresh_work_dir(spark, "reports")
     return L.write_report_suite(spark, wh, target, _as_of(wh, as_of))
 
 
 def table_roundtrip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the fact partitioned by event date and read it back with its declared schema."""
     target = path or fresh_work_dir(spark, "ad_event")
     return L.table_roundtrip(spark, Warehouse.from_root(spark, root), target)
 
 
 def preview_campaigns(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """The n campaigns with the smallest ids, all columns."""
     return L.preview_campaigns(Warehouse.from_root(spark, root), n)
 
 
@@ -297,6 +346,7 @@ def export_to_database(spark: SparkSession, root: str, url: str | None = None,
 # ------------------------------------------------------ landing folder ---
 
 def detect_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """The character encoding and size of every landing file."""
     return LD.detect_encodings(read_landing_files(spark, root))
 
 
@@ -308,16 +358,19 @@ def _landing_folder(spark: SparkSession, root: str) -> str:
 
 
 def scan_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The ad event CSV files of the landing folder as text rows, columns bound by header name."""
     rows = LD.scan_feed(spark, _landing_folder(spark, root), "ad_events", path_filter="/ad_events_")
     return rows.drop("modified_ts")
 
 
 def scan_csv_mixed_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """The campaign CSV files of the landing folder, each decoded in its own encoding."""
     rows = LD.scan_feed(spark, _landing_folder(spark, root), "campaigns", path_filter="/campaigns_")
     return rows.drop("modified_ts")
 
 
 def load_landing_files(spark: SparkSession, root: str, batch_id: str = "landing-load") -> DataFrame:
+    """Load the landing folder's CSV feeds end to end into a fresh warehouse."""
     folder = _landing_folder(spark, root)
     return LL.load_landing_folder(spark, folder, fresh_work_dir(spark, "warehouse"), batch_id)
 
@@ -338,6 +391,7 @@ def stream_event_load(spark: SparkSession, root: str, work_dir: str | None = Non
 
 
 def stream_campaign_totals(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Running all-time totals per campaign, kept up to date as impressions stream in."""
     wh = Warehouse.from_root(spark, root)
     base = work_dir or fresh_work_dir(spark, "stream-totals")
     accepted = SE.accepted_stream(_event_stream(spark, root), wh.campaign_keys, wh.user_keys)
@@ -346,6 +400,7 @@ def stream_campaign_totals(spark: SparkSession, root: str, work_dir: str | None
 
 
 def stream_hourly_device_metrics(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Hourly impressions and clicks per device, each hour closed after a two-hour allowance."""
     wh = Warehouse.from_root(spark, root)
     base = work_dir or fresh_work_dir(spark, "stream-hourly")
     accepted = SE.accepted_stream(_event_stream(spark, root), wh.campaign_keys, wh.user_keys)
@@ -356,6 +411,7 @@ def stream_hourly_device_metrics(spark: SparkSession, root: str, work_dir: str |
 
 
 def stream_budget_alerts(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """One alert per campaign when its streaming spend first reaches 80 percent of budget."""
     wh = Warehouse.from_root(spark, root)
     base = work_dir or fresh_work_dir(spark, "stream-alerts")
     lines = I.accepted_event_lines(_event_stream(spark, root), wh.campaign_keys, wh.user_keys)
@@ -366,6 +422,7 @@ def stream_budget_alerts(spark: SparkSession, root: str, work_dir: str | None =
 
 
 def stream_user_profile_load(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Insert streaming user lines into the user table, first valid line per user winning."""
     base = work_dir or fresh_work_dir(spark, "stream-users")
     users = SE.feed_stream(spark, root, S.USER_FEED, "user_feed.parquet")
     SU.start_user_profile_load(users, f"{base}/user_profile", f"{base}/_checkpoint").awaitTermination()
@@ -393,8 +450,10 @@ def click_model(spark: SparkSession, root: str, split_date=None, holdout_days: i
 
 
 def user_clusters(spark: SparkSession, root: str, k: int = 6) -> DataFrame:
+    """K-means segments of users from demographics, interests and engagement."""
     return MD.user_clusters(Warehouse.from_root(spark, root), k)
 
 
 def campaign_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Up to k campaigns per user, from their segment's smoothed click-through rates."""
     return MD.campaign_recommendations(Warehouse.from_root(spark, root), k)
