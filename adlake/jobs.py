@@ -433,8 +433,8 @@ def stream_late_event_quarantine(spark: SparkSession, root: str, work_dir: str |
     """Accepted impressions that arrived after their hour had closed."""
     wh = Warehouse.from_root(spark, root)
     base = work_dir or fresh_work_dir(spark, "stream-late")
-    accepted = SE.accepted_stream(_event_stream(spark, root), wh.campaign_keys, wh.user_keys)
-    SE.start_late_event_quarantine(accepted, f"{base}/on_time", f"{base}/late", f"{base}/_watermark",
+    lines = I.accepted_event_lines(_event_stream(spark, root), wh.campaign_keys, wh.user_keys)
+    SE.start_late_event_quarantine(lines, f"{base}/on_time", f"{base}/late", f"{base}/_watermark",
                                    f"{base}/_checkpoint").awaitTermination()
     return spark.read.option("basePath", f"{base}/late").parquet(f"{base}/late").drop("ingest_epoch")
 

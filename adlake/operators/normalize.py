@@ -159,10 +159,11 @@ def bridge_user_interest(tokens: DataFrame, interest: DataFrame) -> DataFrame:
 EVENT_CONTENT = [f.name for f in S.EVENT_FEED.fields]
 
 
-def conform_events(events: DataFrame) -> DataFrame:
+def conform_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fact columns from accepted feed rows: whole-second times and a boolean click.
 
-    An ``event_id`` column, when present, leads the output.
+    An ``event_id`` column, when present, leads the output; ``keep`` names feed
+    columns to carry along after the fact's own (such as the arrival time).
     """
     ts = round_to_second("event_ts")
     lead = ["event_id"] if "event_id" in events.columns else []
@@ -172,7 +173,7 @@ def conform_events(events: DataFrame) -> DataFrame:
         F.when(F.col("was_clicked").isNull(), F.lit(None).cast("boolean"))
          .otherwise(F.col("was_clicked") == 1).alias("was_clicked"),
         round_to_second("click_ts").alias("click_ts"), "ad_revenue",
-        F.to_date(ts).alias("event_date"))
+        F.to_date(ts).alias("event_date"), *keep)
 
 
 def fact_ad_event(accepted: DataFrame) -> DataFrame:

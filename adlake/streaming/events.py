@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -208,14 +208,43 @@ def budget_alerts(alert_rows: DataFrame) -> DataFrame:
 WATERMARK_SCHEMA = T.StructType([T.StructField("max_event_ts", T.TimestampNTZType())])
 
 
-def start_late_event_quarantine(accepted: DataFrame, on_time: str, late: str, state: str,
+def flag_late(batch: DataFrame, seen_before) -> DataFrame:
+    """Add ``late``: the row's hour had closed before the row arrived.
+
+    An hour closes once an event more than the lateness allowance past its end
+    has been received strictly before the row. The largest event time received
+    before each row is found coarse to fine: ``seen_before`` (earlier
+    micro-batches), then earlier arrival minutes of this batch (one row per
+    minute), then earlier rows of the row's own arrival minute.
+    """
+    rows = (batch.where(F.col("event_ts").isNotNull())
+            .withColumn("_minute", hour_start("received_ts") + F.make_dt_interval(
+                F.lit(0), F.lit(0), F.minute("received_ts"), F.lit(0)))
+            .withColumn("_rx", F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
+                                                F.col("received_ts"))))
+    per_minute = rows.groupBy("_minute").agg(F.max("event_ts").alias("_minute_max"))
+    # One row per arrival minute of the micro-batch: a small, bounded table.
+    earlier = per_minute.select(
+        "_minute", F.max("_minute_max").over(
+            Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_minute"))
+    within = F.max("event_ts").over(
+        Window.partitionBy("_minute").orderBy("_rx").rangeBetween(Window.unboundedPreceding, -1))
+    seen = F.greatest(F.col("_before_minute"), F.col("_within"),
+                      F.lit(seen_before.isoformat(sep=" ") if seen_before else None).cast("timestamp_ntz"))
+    hour_end = hour_start("event_ts") + F.expr("INTERVAL 1 HOUR")
+    late = F.coalesce(hour_end <= seen - F.expr(f"INTERVAL {LATENESS_HOURS} HOURS"), F.lit(False))
+    return (rows.join(earlier, "_minute").withColumn("_within", within).withColumn("late", late)
+            .drop("_minute", "_rx", "_before_minute", "_within"))
+
+
+def start_late_event_quarantine(accepted_lines: DataFrame, on_time: str, late: str, state: str,
                                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Split arrivals into on-time and late rows by the hour's closing time.
+    """Split arrivals into on-time and late rows by the closing time of their hour.
 
-    An hour closes when the largest event time received in earlier
-    micro-batches is more than the lateness allowance past the hour's end.
-    That largest time is kept per epoch in ``state`` and read from the
-    previous epoch, so a replayed epoch decides exactly as before.
+    The largest event time received so far is kept per epoch in ``state`` and
+    read from the previous epoch, so a replayed epoch decides exactly as
+    before, and the split does not depend on how arrivals are cut into
+    micro-batches.
     """
 
     def split(batch: DataFrame, epoch: int) -> None:
@@ -226,19 +255,13 @@ def start_late_event_quarantine(accepted: DataFrame, on_time: str, late: str, st
                 prev = spark.read.parquet(f"{state}/epoch={epoch - 1}").first()[0]
             except AnalysisException:
                 prev = None
-        hour_end = hour_start("event_ts") + F.expr("INTERVAL 1 HOUR")
-        if prev is None:
-            closed = F.lit(False)
-        else:
-            closed = (F.lit(prev.isoformat(sep=" ")).cast("timestamp_ntz")
-                      - F.expr(f"INTERVAL {LATENESS_HOURS} HOURS")) >= hour_end
-        flagged = batch.where(F.col("event_ts").isNotNull()).withColumn("_late", closed).persist()
-        flagged.where(~F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{on_time}/ingest_epoch={epoch}")
-        flagged.where(F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{late}/ingest_epoch={epoch}")
+        flagged = flag_late(conform_events(batch, keep=("received_ts",)), prev).persist()
+        flagged.where(~F.col("late")).drop("late").write.mode("overwrite").parquet(f"{on_time}/ingest_epoch={epoch}")
+        flagged.where(F.col("late")).drop("late").write.mode("overwrite").parquet(f"{late}/ingest_epoch={epoch}")
         newest = flagged.agg(F.max("event_ts")).first()[0]
         flagged.unpersist()
         top = max([t for t in (prev, newest) if t is not None], default=None)
         spark.createDataFrame([(top,)], WATERMARK_SCHEMA).write.mode("overwrite").parquet(f"{state}/epoch={epoch}")
 
-    return (accepted.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
+    return (accepted_lines.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -153,3 +153,32 @@ def test_hourly_metrics_within_bounds(spark, setup):
     counted = got.agg(F.sum("impressions")).first()[0]
     # Every row is counted at most once; rows dropped as late are few.
     assert counted <= total and counted >= 0.95 * total
+
+
+def test_late_quarantine_matches_arrival_order(spark, setup):
+    import pandas as pd
+    feeds, paths, base = setup
+    wh = Warehouse(feeds)
+    inbox, out = os.path.join(base, "late_in"), os.path.join(base, "late_out")
+
+    def start():
+        stream = SE.feed_stream(spark, inbox, S.EVENT_FEED, max_files_per_trigger=1)
+        lines = I.accepted_event_lines(stream, wh.campaign_keys, wh.user_keys)
+        return SE.start_late_event_quarantine(lines, f"{out}/on", f"{out}/late", f"{out}/s", f"{out}/c")
+
+    run_in_two_goes(start, paths, inbox)
+    late = spark.read.option("basePath", f"{out}/late").parquet(f"{out}/late")
+    on = spark.read.option("basePath", f"{out}/on").parquet(f"{out}/on")
+    got = Counter((r.batch_id, r.event_ts, r.received_ts) for r in late.collect())
+    # Brute force: the largest event time received strictly before each row.
+    rows = (N.conform_events(wh.accepted_event_lines, keep=("received_ts",))
+            .where(F.col("event_ts").isNotNull()).select("batch_id", "event_ts", "received_ts").toPandas())
+    rows = rows.sort_values("received_ts").reset_index(drop=True)
+    firsts = rows.groupby("received_ts")["event_ts"].max().cummax().shift(1)
+    rows["seen"] = rows["received_ts"].map(firsts)
+    hour_end = rows["event_ts"].dt.floor("h") + pd.Timedelta(hours=1)
+    is_late = hour_end <= rows["seen"] - pd.Timedelta(hours=2)
+    want = Counter((b, e.to_pydatetime(), r.to_pydatetime())
+                   for b, e, r in rows[is_late.fillna(False)][["batch_id", "event_ts", "received_ts"]].itertuples(index=False))
+    assert got == want and len(want) > 0
+    assert late.count() + on.count() == len(rows)
