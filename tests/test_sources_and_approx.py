@@ -137,3 +137,49 @@ def test_campaign_scan_prunes_columns(spark):
     plan = plan_of(R.device_performance(wh, "2025-05-01"))
     event_scans = [line for line in plan.splitlines() if "ad_event_feed" in line and "ReadSchema" in line]
     assert event_scans and all("bid_amount" not in line and "received_ts" not in line for line in event_scans)
+
+
+def python_scan(root, marker, columns):
+    """Every data line of the matching landing files, decoded and parsed by Python's csv module."""
+    import csv
+    import io
+    codecs = {"UTF-8": "utf-8-sig", "UTF-16": "utf-16", "windows-1252": "cp1252", "ISO-8859-1": "latin-1"}
+    rows = Counter()
+    for f in duck_files(root):
+        if marker not in f[0]:
+            continue
+        data = bytes(f[1])
+        encoding = python_encoding(data)
+        text = data.decode(codecs[encoding], errors="strict" if encoding != "windows-1252" else "replace")
+        records = list(csv.reader(io.StringIO(text, newline="")))
+        header = records[0]
+        for n, rec in enumerate(records[1:], start=2):
+            if not rec:
+                continue
+            values = []
+            for c in columns:
+                v = rec[header.index(c)] if c in header and header.index(c) < len(rec) else None
+                values.append(None if v in (None, "", "NA", "N/A", "null", "NaN") else v)
+            rows[(f[0], n, *values)] += 1
+    return rows
+
+
+def duck_files(root):
+    import duckdb
+    return duckdb.sql(f"select path, content from '{os.path.join(root, 'landing_files.parquet')}'").fetchall()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scans_match_python_csv(spark, scale):
+    root = scale_dir(scale)
+    events = jobs.scan_csv(spark, root)
+    assert Counter(tuple(r) for r in events.collect()) == python_scan(root, "/ad_events_", LD.EVENT_COLUMNS)
+    campaigns = jobs.scan_csv_mixed_encoding(spark, root)
+    assert Counter(tuple(r) for r in campaigns.collect()) == python_scan(root, "/campaigns_", LD.CAMPAIGN_COLUMNS)
+
+
+def test_preview_is_the_smallest_ids(spark):
+    root = scale_dir("sf0.01")
+    got = [tuple(r) for r in jobs.preview_campaigns(spark, root).collect()]
+    every = sorted((tuple(r) for r in Warehouse.from_root(spark, root).campaign.collect()), key=lambda r: r[0])
+    assert got == every[:3]
