@@ -75,14 +75,23 @@ def classify_keyed_feed(lines: DataFrame, feed: str) -> DataFrame:
     return joined.withColumn(REASON, F.coalesce(F.col(REASON), repeated)).drop(_FIRST)
 
 
+def valid_key_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """The id of every line passing the required and length checks (ids may repeat).
+
+    Enough for a semi-join, which ignores repeated keys on its build side, so
+    no shuffle is spent making the ids distinct.
+    """
+    key = S.FEED_KEYS[feed]
+    return lines.where(precheck_reason(feed).isNull()).select(key)
+
+
 def valid_keys(lines: DataFrame, feed: str) -> DataFrame:
     """The ids that have at least one line passing the required and length checks.
 
     The same key set as the dimension built from the feed, without needing
     to find each key's first line.
     """
-    key = S.FEED_KEYS[feed]
-    return lines.where(precheck_reason(feed).isNull()).select(key).distinct()
+    return valid_key_lines(lines, feed).distinct()
 
 
 def classify_events(events: DataFrame, campaign_keys: DataFrame, user_keys: DataFrame) -> DataFrame:

@@ -67,11 +67,19 @@ class Warehouse:
     def user_keys(self) -> DataFrame:
         return I.valid_keys(self.feeds.users, S.USERS)
 
+    @cached_property
+    def campaign_key_lines(self) -> DataFrame:
+        return I.valid_key_lines(self.feeds.campaigns, S.CAMPAIGNS)
+
+    @cached_property
+    def user_key_lines(self) -> DataFrame:
+        return I.valid_key_lines(self.feeds.users, S.USERS)
+
     # Fact ----------------------------------------------------------------
     @cached_property
     def accepted_event_lines(self) -> DataFrame:
         """Feed rows that pass every rule, as delivered."""
-        return I.accepted_event_lines(self.feeds.events, self.campaign_keys, self.user_keys)
+        return I.accepted_event_lines(self.feeds.events, self.campaign_key_lines, self.user_key_lines)
 
     @cached_property
     def events(self) -> DataFrame:
