@@ -62,3 +62,24 @@ def test_cohorts_cover_profiles(wh):
     cohorts = A.signup_cohort_engagement(wh)
     assert total(cohorts, "users") == wh.user_profile.count()
     assert cohorts.where("active_users > users").count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    # 2025-03-09 02:00-03:00 does not exist in New York; zone-free timestamps must not notice.
+    from collections import Counter
+    root = scale_dir("sf0.01")
+
+    def run():
+        wh = Warehouse.from_root(spark, root)
+        return (Counter(tuple(r) for r in wh.ad_event.collect()),
+                [tuple(r) for r in A.hourly_ctr_profile(wh).orderBy("hour", "device").collect()],
+                [tuple(r) for r in R.device_performance(wh, AS_OF).collect()])
+
+    before = run()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
