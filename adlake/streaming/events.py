@@ -75,8 +75,8 @@ def start_event_load(events: DataFrame, campaign_keys: DataFrame, user_keys: Dat
         # Ids hash the row, its occurrence among identical rows of the
         # micro-batch and the epoch, which a restart replays unchanged.
         with_ids = with_event_ids(accepted, EVENT_CONTENT + ["_epoch"])
-        (conform_events(with_ids).write.mode("overwrite").partitionBy("event_date")
-         .parquet(f"{table}/ingest_epoch={epoch}"))
+        (conform_events(with_ids).hint("rebalance", "event_date").write.mode("overwrite")
+         .partitionBy("event_date").parquet(f"{table}/ingest_epoch={epoch}"))
         (labelled.where(F.col(I.REASON).isNotNull()).write.mode("overwrite")
          .parquet(f"{quarantine}/ingest_epoch={epoch}"))
         labelled.unpersist()
