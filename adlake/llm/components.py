@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # is salted; only nodes that are no roots yet are copied to all salts.
         salted = held.withColumn("salt", F.pmod(F.xxhash64("a"), F.lit(_SALTS)))
         copies = inner.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SALTS - 1).cast("long"))))
-        raised = salted.join(copies, ["b", "salt"], "left").select("a", F.coalesce("least", "b").alias("b"), "least")
+        raised = salted.join(copies.hint("merge"), ["b", "salt"], "left").select("a", F.coalesce("least", "b").alias("b"), "least")
         large = stored(raised, "edges")
         if large.where("least is not null").isEmpty() and smaller.where("n > 1").isEmpty():
             return held.select(F.col("a").alias("node"), F.col("b").alias("root")).union(

@@ -15,8 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlake.llm.store import shuffle_width
-
 
 def text_groups(docs: DataFrame, doc_id: str, text: str, groups: int) -> DataFrame:
     """``(g, id, text)``: rows dealt by id; those without an id by their text."""
@@ -25,9 +23,10 @@ def text_groups(docs: DataFrame, doc_id: str, text: str, groups: int) -> DataFra
                        F.col(text).alias("text"))
 
 
-def group_count(docs: DataFrame) -> int:
-    """Several groups for each shuffle partition, so that partitions fill evenly."""
-    return 8 * shuffle_width(docs)
+def group_count(docs: DataFrame, text: str, group_bytes: int = 2_000_000) -> int:
+    """How many groups hold the texts with about ``group_bytes`` each, whatever the number of partitions."""
+    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(1, min(2**24, -(-total // group_bytes)))
 
 
 def ranges_of(prints: np.ndarray, count: int) -> np.ndarray:

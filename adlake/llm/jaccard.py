@@ -68,7 +68,7 @@ def link_texts(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", w
     Null and empty texts have no shingles and no links. Rows without an id have no links and a
     null component. Repeated rows come back as often as given and count once as partners.
     """
-    groups = group_count(docs)
+    groups = group_count(docs, text)
     by_group = text_groups(docs, doc_id, text, groups).groupBy("g")
     kind = dict(docs.dtypes)[doc_id]
 
@@ -130,7 +130,7 @@ def link_texts(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", w
     distinct = stored(texts.where("high is not null").groupBy("high", "low", "n_shingles").agg(
         F.min("id").alias("rep"), F.count_distinct("id").alias("copies"), F.first("listed").alias("listed"),
         F.first("scan").alias("scan"), F.first("shingles").alias("shingles")), "sets")
-    links = stored(_verified(distinct, _clusters(distinct, percent), percent), "links")
+    links = stored(_verified(distinct, _clusters(distinct, percent), percent, groups), "links")
     roots = connected_components(links.select("a", "b"))
     linked = links.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
     classes = (distinct.select("high", "low", "n_shingles", "rep", "copies")
@@ -191,7 +191,7 @@ def _clusters(distinct: DataFrame, percent: int) -> DataFrame:
                                 .select(F.col("node").alias("a"), F.col("first").alias("b")).where("a <> b").distinct())
 
 
-def _verified(distinct: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+def _verified(distinct: DataFrame, clusters: DataFrame, percent: int, tasks: int) -> DataFrame:
     """``(a, b, links)``: sets with a link, another set of their component, and linked documents."""
     members = distinct.join(clusters.withColumnRenamed("node", "high"), "high")
     shingles = F.octet_length("shingles") / 8
@@ -201,7 +201,7 @@ def _verified(distinct: DataFrame, clusters: DataFrame, percent: int) -> DataFra
     # Each pair of blocks meets in one task; small clusters share tasks.
     members = (members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .withColumn("task", F.when(F.col("blocks") > 1, F.col("root")).otherwise(
-                   F.pmod(F.xxhash64("root"), F.lit(group_count(distinct)))))
+                   F.pmod(F.xxhash64("root"), F.lit(tasks))))
                .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")))
 
     def verify(table: pa.Table) -> pa.Table:

@@ -32,7 +32,7 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     Null and empty texts have no words. Rows without an id keep all their words and take
     none from others. Repeated rows with one id do not count as earlier than each other.
     """
-    groups = group_count(docs)
+    groups = group_count(docs, text)
     block = window // 2
     texts = text_groups(docs, doc_id, text, groups)
     by_group = texts.groupBy("g")

@@ -30,11 +30,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def shuffle_width(df: DataFrame) -> int:
-    """The session's number of shuffle partitions, which users size from their input."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def text_slices(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of whole rows with about ``max_bytes`` of text each."""
     for batch in batches:
