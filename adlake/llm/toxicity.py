@@ -68,9 +68,9 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, *, least_z: floa
                 shrink: float = 1e-5) -> SeverityModel:
     """Maximum likelihood of the cumulative-link model; ``features`` are distinct in each text.
 
-    With one grade only, every text keeps that grade's chance and no feature has a weight.
+    With one grade only, no feature has a weight and every text keeps the base rate.
     """
-    levels = int(grades.max(initial=0))
+    levels = max(1, int(grades.max(initial=0)))
     kept = informative(features, grades > 0, least_z)
     table = np.full(1 << _BITS, -1, np.int32)
     table[kept] = np.arange(len(kept))
@@ -80,7 +80,7 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, *, least_z: floa
     share = np.array([(grades >= k).mean() if len(grades) else 0 for k in range(1, levels + 1)])
     x = np.concatenate((np.zeros(len(kept)), -np.log((share + 1e-6) / (1 - share + 1e-6))))
     first, second = np.zeros_like(x), np.zeros_like(x)
-    for step in range(1, steps + 1 if levels and len(kept) else 1):
+    for step in range(1, steps + 1 if len(kept) else 1):
         weights, thresholds = x[:len(kept)], x[len(kept):]
         score = np.bincount(of, weights[column], len(grades))
         above = np.column_stack((np.ones(len(grades)), _logistic(score[:, None] - thresholds), np.zeros(len(grades))))
