@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from adlake.schema import TOTAL
 
 COUNT_DECIMAL = "decimal(20,0)"
+#: Narrow, so that a quotient keeps enough places to be rounded once only.
+SCALE_DECIMAL = "decimal(4,0)"
 
 
 def _dec(c: Column | str) -> Column:
@@ -25,7 +27,7 @@ def ratio(numerator: Column | str, divisor: Column | str, scale: int = 1) -> Col
     """round(scale * numerator / divisor, 2), halves away from zero; NULL on a 0 divisor."""
     num = _dec(numerator)
     if scale != 1:
-        num = num * F.lit(scale).cast(COUNT_DECIMAL)
+        num = num * F.lit(scale).cast(SCALE_DECIMAL)
     return F.round(F.try_divide(num, _dec(divisor)), 2).cast(TOTAL)
 
 
@@ -65,7 +67,7 @@ def budget_share(spend: Column | str, budget: Column | str) -> Column:
 
 def roi(revenue: Column | str, cost: Column | str) -> Column:
     """Return on spend in percent, rounded half to even."""
-    gain = (_dec(revenue) - _dec(cost)) * F.lit(100).cast(COUNT_DECIMAL)
+    gain = (_dec(revenue) - _dec(cost)) * F.lit(100).cast(SCALE_DECIMAL)
     return F.bround(F.try_divide(gain, _dec(cost)), 2).cast(TOTAL)
 
 

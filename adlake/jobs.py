@@ -2,9 +2,8 @@
 
 ``root`` is a folder with one Parquet table per feed (``campaign_feed``,
 ``user_feed``, ``ad_event_feed``, ``known_advertisers``, ``known_interests``,
-``landing_files``). Jobs that report over a trailing window take ``as_of``; when
-it is not given they report as of the day after the latest delivered
-impression, so that a replayed feed reports on its own last 30 days.
+``landing_files``). Jobs that report over a trailing window take ``as_of``,
+which defaults to today; name the day to report on a replayed feed.
 """
 
 from __future__ import annotations
@@ -34,46 +33,36 @@ from adlake.sources.feeds import Feeds, read_landing_files
 from adlake.sources.jdbc import DERBY_DRIVER, derby_memory_url, read_jdbc, write_jdbc
 
 
-def default_as_of(wh: Warehouse) -> dt.date:
-    """The day after the latest delivered event time (one scalar aggregate)."""
-    latest = wh.latest_event_date()
-    return (latest or dt.date.today()) + dt.timedelta(days=1)
-
-
-def _as_of(wh: Warehouse, as_of):
-    return default_as_of(wh) if as_of is None else as_of
-
-
 # ------------------------------------------------------------- reports ---
 
 def campaign_performance(spark: SparkSession, root: str, as_of=None, days: int = 30, k: int = 5) -> DataFrame:
     """Top k campaigns by click-through rate over the trailing window."""
     wh = Warehouse.from_root(spark, root)
-    return R.campaign_performance(wh, _as_of(wh, as_of), days, k)
+    return R.campaign_performance(wh, as_of, days, k)
 
 
 def advertiser_spending(spark: SparkSession, root: str, as_of=None, days: int = 30, k: int = 5) -> DataFrame:
     """Top k advertiser and campaign-budget pairs by spend over the trailing window."""
     wh = Warehouse.from_root(spark, root)
-    return R.advertiser_spending(wh, _as_of(wh, as_of), days, k)
+    return R.advertiser_spending(wh, as_of, days, k)
 
 
 def cost_efficiency(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     """Cost per click, cost per thousand and return on spend per campaign and event location with clicks."""
     wh = Warehouse.from_root(spark, root)
-    return R.cost_efficiency(wh, _as_of(wh, as_of), days)
+    return R.cost_efficiency(wh, as_of, days)
 
 
 def regional_analysis(spark: SparkSession, root: str, as_of=None, days: int = 30, k: int = 10) -> DataFrame:
     """Top k event locations by revenue over the trailing window."""
     wh = Warehouse.from_root(spark, root)
-    return R.regional_analysis(wh, _as_of(wh, as_of), days, k)
+    return R.regional_analysis(wh, as_of, days, k)
 
 
 def user_engagement(spark: SparkSession, root: str, as_of=None, days: int = 30, k: int = 10) -> DataFrame:
     """Top k users by clicks over the trailing window, with their profile demographics."""
     wh = Warehouse.from_root(spark, root)
-    return R.user_engagement(wh, _as_of(wh, as_of), days, k)
+    return R.user_engagement(wh, as_of, days, k)
 
 
 def budget_consumption(spark: SparkSession, root: str, threshold: float = 80) -> DataFrame:
@@ -84,7 +73,7 @@ def budget_consumption(spark: SparkSession, root: str, threshold: float = 80) ->
 def device_performance(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     """Click-through rate, average cost and revenue per device over the trailing window."""
     wh = Warehouse.from_root(spark, root)
-    return R.device_performance(wh, _as_of(wh, as_of), days)
+    return R.device_performance(wh, as_of, days)
 
 
 # ------------------------------------------------------ warehouse build ---
@@ -200,7 +189,7 @@ def campaign_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def location_device_rollup(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     """Windowed totals per location and device, with location subtotals and a grand total."""
     wh = Warehouse.from_root(spark, root)
-    return A.location_device_rollup(wh, _as_of(wh, as_of), days)
+    return A.location_device_rollup(wh, as_of, days)
 
 
 def interest_engagement(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +230,7 @@ def top_users_per_campaign(spark: SparkSession, root: str, k: int = 3) -> DataFr
 def inactive_campaigns(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     """Campaigns with no impression in the trailing window, with their latest one."""
     wh = Warehouse.from_root(spark, root)
-    return A.inactive_campaigns(wh, _as_of(wh, as_of), days)
+    return A.inactive_campaigns(wh, as_of, days)
 
 
 def signup_cohort_engagement(spark: SparkSession, root: str) -> DataFrame:
@@ -315,7 +304,7 @@ def report_suite(spark: SparkSession, root: str, as_of=None, out_root: str | Non
     """Write the seven standard reports, each to its own folder; a rerun replaces them."""
     wh = Warehouse.from_root(spark, root)
     target = out_root or fresh_work_dir(spark, "reports")
-    return L.write_report_suite(spark, wh, target, _as_of(wh, as_of))
+    return L.write_report_suite(spark, wh, target, as_of)
 
 
 def table_roundtrip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -378,7 +367,7 @@ def load_landing_files(spark: SparkSession, root: str, batch_id: str = "landing-
 # ------------------------------------------------------------ streaming ---
 
 def _event_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return SE.feed_stream(spark, root, S.EVENT_FEED, "ad_event_feed.parquet", max_files_per_trigger)
+    return SE.table_stream(spark, root, "ad_event_feed", S.EVENT_FEED, max_files_per_trigger)
 
 
 def stream_event_load(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -424,7 +413,7 @@ def stream_budget_alerts(spark: SparkSession, root: str, work_dir: str | None =
 def stream_user_profile_load(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Insert streaming user lines into the user table, first valid line per user winning."""
     base = work_dir or fresh_work_dir(spark, "stream-users")
-    users = SE.feed_stream(spark, root, S.USER_FEED, "user_feed.parquet")
+    users = SE.table_stream(spark, root, "user_feed", S.USER_FEED)
     SU.start_user_profile_load(users, f"{base}/user_profile", f"{base}/_checkpoint").awaitTermination()
     return SU.read_user_table(spark, f"{base}/user_profile")
 
@@ -443,9 +432,9 @@ def stream_late_event_quarantine(spark: SparkSession, root: str, work_dir: str |
 
 def click_model(spark: SparkSession, root: str, split_date=None, holdout_days: int = 15,
                 model_path: str | None = None) -> DataFrame:
-    """Train on earlier days and report ROC AUC on the last ``holdout_days`` (or from ``split_date``)."""
+    """Train on earlier days and report ROC AUC from ``split_date`` on, by default the last ``holdout_days``."""
     wh = Warehouse.from_root(spark, root)
-    split = split_date or (default_as_of(wh) - dt.timedelta(days=holdout_days))
+    split = split_date or (dt.date.today() - dt.timedelta(days=holdout_days))
     return MD.click_model(spark, wh, split, model_path or fresh_work_dir(spark, "click-model"))
 
 

@@ -56,10 +56,8 @@ def location_device_rollup(wh: Warehouse, as_of=None, days: int = 30) -> DataFra
     pre = recent_events(wh, as_of, days).groupBy("location", "device").agg(
         M.impressions().alias("impressions"), M.click_count().alias("clicks"),
         F.sum("ad_revenue").alias("revenue"))
-    cells = fold_spellings(pre, ["location", "device"], [], ["impressions", "clicks", "revenue"])
-    # Each merged group shows one of its own spellings, so the display values
-    # identify the groups and a plain rollup over them is exact.
-    rolled = cells.rollup("location", "device").agg(
+    # One spelling per location and per device, whatever the cell, so a plain rollup over them is exact.
+    rolled = with_canonical(with_canonical(pre, "location"), "device").rollup("location", "device").agg(
         F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
         F.grouping_id().alias("_gid"))

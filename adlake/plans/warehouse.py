@@ -101,11 +101,6 @@ class Warehouse:
         raw = self.accepted_event_lines.where(F.col("event_ts") >= cutoff - F.expr("INTERVAL '0.5' SECOND"))
         return N.conform_events(raw).where(F.col("event_ts") >= cutoff)
 
-    def latest_event_date(self):
-        """The date of the latest delivered event time (one scalar aggregate)."""
-        latest = self.feeds.events.agg(F.max("event_ts")).first()[0]
-        return latest.date() if latest else None
-
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 

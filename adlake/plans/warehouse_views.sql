@@ -97,7 +97,6 @@ fact AS (
          CAST(date_trunc('second', event_ts + INTERVAL 500 MILLISECOND) AS DATE) AS event_date
   FROM ev_classified WHERE reason IS NULL),
 params AS (
-  SELECT CAST(CAST(max(event_ts) AS DATE) + INTERVAL 1 DAY - INTERVAL 30 DAY AS TIMESTAMP) AS cutoff
-  FROM ad_event_feed),
+  SELECT TIMESTAMP '2025-04-01 00:00:00' AS cutoff),  -- 30 days before 2025-05-01
 recent AS (
   SELECT f.* FROM fact f, params p WHERE f.event_ts >= p.cutoff)

@@ -52,6 +52,15 @@ def feed_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of a feed table below ``root``, whether it is one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return feed_stream(spark, path.toString(), schema, None, max_files_per_trigger)
+    return feed_stream(spark, root, schema, f"{name}.parquet", max_files_per_trigger)
+
+
 def accepted_stream(events: DataFrame, campaign_keys: DataFrame, user_keys: DataFrame) -> DataFrame:
     """Feed rows passing the fact's rules, conformed (no ids)."""
     return conform_events(I.accepted_event_lines(events, campaign_keys, user_keys))

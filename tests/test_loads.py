@@ -72,7 +72,8 @@ def test_batch_load_survives_stops_and_resubmission(spark, work_dir):
     first_batch = feeds.events.agg(F.min("batch_id")).first()[0]
     from adlake.operators.normalize import fact_ad_event
     wh = Warehouse(feeds)
-    TB.write_event_batches(fact_ad_event(wh.accepted_event_lines.where(F.col("batch_id") == first_batch)), work_dir)
+    TB.write_events(fact_ad_event(wh.accepted_event_lines.where(F.col("batch_id") == first_batch)), work_dir,
+                    F.col("batch_id"))
     loaded = L.read_loaded_events(spark, work_dir)
     assert loaded.count() == loaded.select("event_id").distinct().count()
     assert Counter(tuple(r) for r in loaded.collect()) == Counter(tuple(r) for r in wh.ad_event.collect())
@@ -102,8 +103,8 @@ def test_dimensions_do_not_depend_on_partitioning(spark):
 
 
 def test_report_suite_rerun_replaces(spark, work_dir):
-    first = {r.report: r.row_count for r in jobs.report_suite(spark, scale_dir(SMALL), out_root=work_dir).collect()}
-    again = {r.report: r.row_count for r in jobs.report_suite(spark, scale_dir(SMALL), out_root=work_dir).collect()}
+    first = {r.report: r.row_count for r in jobs.report_suite(spark, scale_dir(SMALL), "2025-05-01", work_dir).collect()}
+    again = {r.report: r.row_count for r in jobs.report_suite(spark, scale_dir(SMALL), "2025-05-01", work_dir).collect()}
     assert first == again and len(first) == 7
     assert spark.read.parquet(os.path.join(work_dir, "device_performance")).count() == first["device_performance"]
 

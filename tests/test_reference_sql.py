@@ -1,5 +1,7 @@
 """Every query with reference SQL returns what DuckDB returns over the same tables."""
 
+import inspect
+
 import pytest
 
 from adlake import jobs
@@ -17,7 +19,8 @@ SPECIAL = {"fact_ad_event_rows"}
 @pytest.mark.parametrize("name", [n for n in available() if n not in SPECIAL])
 def test_matches_duckdb(spark, name, scale):
     root = scale_dir(scale)
-    df = getattr(jobs, name)(spark, root)
+    job = getattr(jobs, name)
+    df = job(spark, root, **{"as_of": "2025-05-01"} if "as_of" in inspect.signature(job).parameters else {})
     assert_same(df, duck(root), reference_sql(name), ordered=name in ORDERED)
 
 
