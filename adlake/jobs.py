@@ -78,14 +78,21 @@ def device_performance(spark: SparkSession, root: str, as_of=None, days: int = 3
 
 # ------------------------------------------------------ warehouse build ---
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a fresh folder and read it back."""
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def dim_advertiser(spark: SparkSession, root: str) -> DataFrame:
     """A fresh advertiser dimension from the campaign feed, numbered in order of first appearance."""
     return N.dim_advertiser(Feeds.read(spark, root).campaigns)
 
 
 def merge_advertisers(spark: SparkSession, root: str) -> DataFrame:
-    """The stored advertiser table plus advertisers first seen in the campaign feed."""
-    return Warehouse.from_root(spark, root).advertiser
+    """Write the stored advertiser table plus advertisers first seen in the campaign feed; return it."""
+    return _written(Warehouse.from_root(spark, root).advertiser, "advertiser")
 
 
 def dim_campaign(spark: SparkSession, root: str) -> DataFrame:
@@ -109,8 +116,8 @@ def dim_interest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_interests(spark: SparkSession, root: str) -> DataFrame:
-    """The stored interest table plus topics first seen in the user profiles."""
-    return Warehouse.from_root(spark, root).interest
+    """Write the stored interest table plus topics first seen in the user profiles; return it."""
+    return _written(Warehouse.from_root(spark, root).interest, "interest")
 
 
 def bridge_user_interest(spark: SparkSession, root: str) -> DataFrame:
