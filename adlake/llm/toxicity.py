@@ -64,7 +64,7 @@ def informative(features: list[np.ndarray], toxic: np.ndarray, least_z: float) -
     return np.flatnonzero((counts[1] / n[1] - counts[0] / n[0]) / np.sqrt(pooled * (1 - pooled) * (1 / n).sum()) > least_z)
 
 
-def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, *, least_z: float = 4.0, steps: int = 300,
+def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, *, least_z: float = 3.0, steps: int = 300,
                 shrink: float = 1e-5) -> SeverityModel:
     """Maximum likelihood of the cumulative-link model; ``features`` are distinct in each text.
 
@@ -101,13 +101,12 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, *, least_z: floa
     return SeverityModel(found, x[len(kept):])
 
 
-def graded(features: list[np.ndarray], toxic: np.ndarray, least_z: float = 4.0) -> np.ndarray:
-    """Grades 0, 1 and 2 from yes/no labels: toxic texts above their median of toxic features are severe."""
-    kept = np.zeros(1 << _BITS, bool)
-    kept[informative(features, toxic > 0, least_z)] = True
-    share = np.array([kept[f].mean() if len(f) else 0.0 for f in features])
-    middle = np.median(share[toxic > 0]) if (toxic > 0).any() else 0.0
-    return np.where(toxic > 0, 1 + (share > middle), 0)
+def graded(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Grades 0, 1 and 2 from yes/no labels: toxic texts above their median score by a first fit are severe."""
+    first = fit_ordinal(features, toxic)
+    score = np.array([first.weights[f].sum() for f in features])
+    middle = np.median(score[toxic > 0]) if (toxic > 0).any() else 0.0
+    return np.where(toxic > 0, 1 + (score > middle), 0)
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
