@@ -27,10 +27,12 @@ def number_rows(df: DataFrame, order: list[Column | str], id_col: str,
                 start: Column | int = 1) -> DataFrame:
     """Add ``id_col`` = start, start+1, ... following ``order`` (which must be total).
 
+    With an empty ``order`` the rows keep the order that ``df`` is sorted in.
+
     ``start`` may be a Column computed from a one-row table (for example the
     largest stored id plus one), joined in as a scalar.
     """
-    ordered = df.orderBy(*order)
+    ordered = df.orderBy(*order) if order else df
     local = (ordered
              .withColumn(_PART, F.spark_partition_id())
              .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from adlake.schema import NAME_COLLATION
 
@@ -30,6 +34,21 @@ def folded(c: Column | str) -> Column:
     return F.collate(_col(c), NAME_COLLATION)
 
 
+def _without_marks(text: str) -> str:
+    decomposed = unicodedata.normalize("NFD", text).casefold()
+    return "".join(c for c in unicodedata.normalize("NFD", decomposed) if not unicodedata.category(c).startswith("M"))
+
+
+@F.pandas_udf(StringType())
+def plain_letters(names: pd.Series) -> pd.Series:
+    """Names case-folded and without the marks that canonical decomposition splits off.
+
+    Stricter than the collation, which also equates letters that do not decompose
+    and different white space. Runs in Python: apply it to distinct names.
+    """
+    return names.map(_without_marks, na_action="ignore")
+
+
 def names_match(left: Column | str, right: Column | str) -> Column:
     """Join condition for two name columns under the name collation."""
     return folded(left) == folded(right)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +20,19 @@ from adlake.operators import integrity as I
 from adlake.operators import normalize as N
 from adlake.plans import analytics as A
 from adlake.plans import approx as X
+from adlake.plans import delivery as D
 from adlake.plans import landing_load as LL
 from adlake.plans import load as L
 from adlake.plans import models as MD
 from adlake.plans import quality as Q
 from adlake.plans import reports as R
-from adlake.plans.warehouse import Warehouse
+from adlake.plans.warehouse import DatabaseWarehouse, StoredWarehouse, Warehouse
 from adlake.session import fresh_work_dir
 from adlake.sources import landing as LD
 from adlake.streaming import events as SE
 from adlake.streaming import users as SU
-from adlake.sources.feeds import Feeds, read_landing_files
-from adlake.sources.jdbc import DERBY_DRIVER, derby_memory_url, read_jdbc, write_jdbc
+from adlake.sources.feeds import Feeds, read_landing_files, read_table
+from adlake.sources.jdbc import DERBY_DRIVER, derby_memory_url, read_jdbc, write_jdbc, write_warehouse
 
 
 # ------------------------------------------------------------- reports ---
@@ -126,16 +128,32 @@ def bridge_user_interest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_ad_event(spark: SparkSession, root: str) -> DataFrame:
-    """The impression fact: accepted event lines with stable ids, whole-second times and a boolean click."""
-    return Warehouse.from_root(spark, root).ad_event
+    """The impression fact: accepted event lines with stable ids, whole-second times and a boolean click.
+
+    The other lines are written, with their reason, to a quarantine folder.
+    """
+    wh = Warehouse.from_root(spark, root)
+    _written(Q.quarantined_events(wh), "quarantine")
+    return wh.ad_event
+
+
+def campaign_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every delivered version of each campaign; return the table."""
+    wh = Warehouse.from_root(spark, root)
+    return _written(N.campaign_history(wh.feeds.campaigns, wh.advertiser), "campaign_history")
 
 
 # -------------------------------------------------------------- checks ---
 
 def conform_types(spark: SparkSession, root: str) -> DataFrame:
-    """Feed rows rejected for over-long text, per feed and first broken limit."""
+    """Write each feed's rows within the text limits, and the others to a quarantine; count those by limit."""
     f = Feeds.read(spark, root)
-    return I.length_rejects(f.campaigns, f.users, f.events)
+    rejected = {}
+    for feed, lines in ((S.CAMPAIGNS, f.campaigns), (S.USERS, f.users), (S.AD_EVENTS, f.events)):
+        conformed, too_long = I.split_by_length(lines, feed)
+        _written(conformed, f"conformed-{feed}")
+        rejected[feed] = _written(too_long, f"quarantine-{feed}")
+    return Q.count_rejects(rejected)
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
@@ -157,8 +175,9 @@ def check_references(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Rows the load quarantines, per feed, feed file and reason."""
-    return Q.reject_summary(Warehouse.from_root(spark, root))
+    """Write the rows the load quarantines; count them per feed, feed file and reason."""
+    rejected = Q.quarantined(Warehouse.from_root(spark, root))
+    return Q.count_rejects({feed: _written(df, f"quarantine-{feed}") for feed, df in rejected.items()}, "feed_file")
 
 
 def click_consistency_check(spark: SparkSession, root: str) -> DataFrame:
@@ -176,6 +195,11 @@ def name_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     return Q.name_spelling_variants(Feeds.read(spark, root))
 
 
+def advertiser_dedup_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Stored advertisers whose names differ only by punctuation, white space, accents or case."""
+    return Q.advertiser_dedup_candidates(read_table(spark, root, "stored_advertisers", S.ADVERTISER))
+
+
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """How late impressions arrive after they happen, per arrival date."""
     return Q.late_arrival_report(Feeds.read(spark, root).events)
@@ -275,6 +299,26 @@ def budget_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return A.budget_reconciliation(Warehouse.from_root(spark, root))
 
 
+def campaign_pacing(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Daily spend of each campaign against an even share of its budget."""
+    return D.campaign_pacing(Warehouse.from_root(spark, root), as_of)
+
+
+def ctr_by_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Click-through rate of a user's first, second and later views of one campaign."""
+    return D.ctr_by_exposure(Warehouse.from_root(spark, root))
+
+
+def on_target_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery and spend that reached the audience each campaign asks for."""
+    return D.on_target_delivery(Warehouse.from_root(spark, root))
+
+
+def redelivery_overbilling(spark: SparkSession, root: str) -> DataFrame:
+    """Impression lines delivered more than once and their cost, per campaign."""
+    return D.redelivery_overbilling(Warehouse.from_root(spark, root))
+
+
 def approx_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct users per campaign from mergeable sketches."""
     return X.approx_campaign_reach(Warehouse.from_root(spark, root))
@@ -299,6 +343,56 @@ def load_warehouse(spark: SparkSession, root: str, batch_id: str = "initial-load
     return L.load_warehouse(spark, Feeds.read(spark, root), target, batch_id)
 
 
+def strict_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the feeds strictly, as delivered and without their bad rows, each into a fresh warehouse.
+
+    One row per attempt and table: whether the attempt failed, and the rows the table gained.
+    """
+    feeds = Feeds.read(spark, root)
+    good = {feed: df.where(F.col(I.REASON).isNull()).drop(I.REASON)
+            for feed, df in Q.classified_feeds(Warehouse(feeds)).items()}
+    cleaned = replace(feeds, campaigns=good[S.CAMPAIGNS], users=good[S.USERS], events=good[S.AD_EVENTS])
+    rows = []
+    for attempt, delivered in (("as_delivered", feeds), ("cleaned", cleaned)):
+        try:
+            counts = L.load_warehouse(spark, delivered, fresh_work_dir(spark, "warehouse"), attempt, on_error="fail")
+            rows += [(attempt, r.table_name, False, r.rows_loaded) for r in counts.collect()]
+        except L.RejectedRowError:
+            rows += [(attempt, table, True, 0) for table in S.TABLE_ORDER]
+    return spark.createDataFrame(rows, "attempt string, table_name string, failed boolean, rows_loaded bigint")
+
+
+def retry_quarantined_events(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load the feeds before their last campaign and user file arrives, then those, then the events held for them."""
+    feeds, target = Feeds.read(spark, root), warehouse_root or fresh_work_dir(spark, "warehouse")
+
+    def is_last(lines: DataFrame):
+        return F.col("feed_file").eqNullSafe(lines.agg(F.max("feed_file")).scalar())
+
+    early = replace(feeds, campaigns=feeds.campaigns.where(~is_last(feeds.campaigns)),
+                    users=feeds.users.where(~is_last(feeds.users)))
+    late = replace(feeds, campaigns=feeds.campaigns.where(is_last(feeds.campaigns)),
+                   users=feeds.users.where(is_last(feeds.users)), events=feeds.events.where(F.lit(False)))
+    L.load_warehouse(spark, early, target, "early")
+    L.load_warehouse(spark, late, target, "late")
+    return L.retry_held_events(spark, target)
+
+
+def database_warehouse_reports(spark: SparkSession, root: str, as_of=None, url: str | None = None,
+                               driver: str | None = None) -> DataFrame:
+    """Load the warehouse, copy its six tables to a database and run the seven standard reports there.
+
+    Without a URL the tables go to an embedded in-memory Derby database that only this JVM sees.
+    """
+    if url is None:
+        url, driver = derby_memory_url(f"adlake_{uuid.uuid4().hex[:12]}"), DERBY_DRIVER
+    target = fresh_work_dir(spark, "warehouse")
+    L.load_warehouse(spark, Feeds.read(spark, root), target, "initial-load")
+    stored = StoredWarehouse(spark, target)
+    write_warehouse(spark, {name: stored.table(name) for name in S.TABLE_ORDER}, url, driver)
+    return L.report_cells(DatabaseWarehouse(spark, url, driver), as_of)
+
+
 def resume_event_load(spark: SparkSession, root: str, warehouse_root: str | None = None,
                       batches_per_commit: int = 0) -> DataFrame:
     """Append pending event batches to the event table and return the table."""

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlake import schema as S
+from adlake.functions.timefn import round_to_second
 
 REASON = "reason"
 _FIRST = "_adlake_first"
@@ -75,6 +76,19 @@ def classify_keyed_feed(lines: DataFrame, feed: str) -> DataFrame:
     return joined.withColumn(REASON, F.coalesce(F.col(REASON), repeated)).drop(_FIRST)
 
 
+def valid_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """The lines that pass the required and length checks (keys may repeat)."""
+    return lines.where(precheck_reason(feed).isNull())
+
+
+def first_valid_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """The lines ``classify_keyed_feed`` accepts, from one aggregate that reads the feed once."""
+    key = S.FEED_KEYS[feed]
+    rest = F.struct(*[c for c in lines.columns if c != key])
+    kept = valid_lines(lines, feed).groupBy(key).agg(F.min_by(rest, feed_position()).alias("_line"))
+    return kept.select(key, "_line.*").select(*lines.columns)
+
+
 def valid_key_lines(lines: DataFrame, feed: str) -> DataFrame:
     """The id of every line passing the required and length checks (ids may repeat).
 
@@ -82,7 +96,7 @@ def valid_key_lines(lines: DataFrame, feed: str) -> DataFrame:
     no shuffle is spent making the ids distinct.
     """
     key = S.FEED_KEYS[feed]
-    return lines.where(precheck_reason(feed).isNull()).select(key)
+    return valid_lines(lines, feed).select(key)
 
 
 def valid_keys(lines: DataFrame, feed: str) -> DataFrame:
@@ -149,14 +163,11 @@ def null_counts(campaigns: DataFrame, users: DataFrame, events: DataFrame) -> Da
     return out[0].unionByName(out[1]).unionByName(out[2])
 
 
-def length_rejects(campaigns: DataFrame, users: DataFrame, events: DataFrame) -> DataFrame:
-    """Rows rejected for an over-long text, per feed and first broken limit."""
-    out = []
-    for feed, df in ((S.CAMPAIGNS, campaigns), (S.USERS, users), (S.AD_EVENTS, events)):
-        out.append(df.select(length_reason(feed).alias(REASON)).where(F.col(REASON).isNotNull())
-                   .groupBy(REASON).agg(F.count(F.lit(1)).alias("rows"))
-                   .select(F.lit(feed).alias("feed"), REASON, "rows"))
-    return out[0].unionByName(out[1]).unionByName(out[2])
+def split_by_length(lines: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+    """Rows within every text limit, with times at whole seconds, and the others with their first broken limit."""
+    times = {c: round_to_second(c) for c in ("event_ts", "click_ts") if c in lines.columns}
+    return (lines.where(length_reason(feed).isNull()).withColumns(times),
+            lines.withColumn(REASON, length_reason(feed)).where(F.col(REASON).isNotNull()))
 
 
 def unknown_references(events: DataFrame, campaign_keys: DataFrame, user_keys: DataFrame) -> DataFrame:

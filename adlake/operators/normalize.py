@@ -9,14 +9,14 @@ collation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlake import schema as S
 from adlake.functions.ids import number_rows, with_event_ids
 from adlake.functions.text import folded, names_match, split_list, strip_ws
 from adlake.functions.timefn import round_to_second
-from adlake.operators.integrity import REASON, classify_keyed_feed
+from adlake.operators.integrity import first_valid_lines, valid_lines
 
 FIRST = "first_seen"
 
@@ -75,7 +75,7 @@ def merge_advertisers(campaigns: DataFrame, known: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- campaigns ---
 
 def kept_campaign_lines(campaigns: DataFrame) -> DataFrame:
-    return classify_keyed_feed(campaigns, S.CAMPAIGNS).where(F.col(REASON).isNull()).drop(REASON)
+    return first_valid_lines(campaigns, S.CAMPAIGNS)
 
 
 def campaign_attributes(campaigns: DataFrame) -> DataFrame:
@@ -84,24 +84,43 @@ def campaign_attributes(campaigns: DataFrame) -> DataFrame:
     return kept.select(*[F.col(f.name) for f in S.CAMPAIGN.fields if f.name != "advertiser_id"])
 
 
-def dim_campaign(campaigns: DataFrame, advertiser: DataFrame) -> DataFrame:
-    """One row per campaign id: its first valid line, with the advertiser's id.
+def _with_advertiser_ids(lines: DataFrame, advertiser: DataFrame) -> DataFrame:
+    """Campaign lines with ``advertiser_id``, matched ignoring case and accents.
 
-    The advertiser table is matched ignoring case and accents. It is reduced
-    to one row per spelling used by the kept lines before the join.
+    The advertiser table is reduced to one row per spelling used by the lines before the join.
     """
-    kept = kept_campaign_lines(campaigns)
-    spellings = kept.select("advertiser_name").distinct()
+    spellings = lines.select("advertiser_name").distinct()
     lookup = (spellings.join(advertiser, names_match(spellings["advertiser_name"], advertiser["advertiser_name"]))
               .select(spellings["advertiser_name"].alias("_spelling"), advertiser["advertiser_id"]))
-    joined = kept.join(lookup, kept["advertiser_name"] == lookup["_spelling"], "left")
+    return lines.join(lookup, lines["advertiser_name"] == lookup["_spelling"], "left").drop("_spelling")
+
+
+def dim_campaign(campaigns: DataFrame, advertiser: DataFrame) -> DataFrame:
+    """One row per campaign id: its first valid line, with the advertiser's id."""
+    joined = _with_advertiser_ids(kept_campaign_lines(campaigns), advertiser)
     return joined.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.CAMPAIGN.fields])
 
 
+def campaign_history(campaigns: DataFrame, advertiser: DataFrame) -> DataFrame:
+    """Every delivered version of each campaign, numbered in feed order.
+
+    A valid line starts a version when it differs from the campaign's line
+    before it; advertisers compare by id, other text exactly.
+    """
+    columns = [f.name for f in S.CAMPAIGN.fields]
+    in_order = Window.partitionBy("campaign_id").orderBy(*S.FEED_ORDER)
+    lines = (_with_advertiser_ids(valid_lines(campaigns, S.CAMPAIGNS), advertiser)
+             .select(*columns, *S.FEED_ORDER, F.struct(*columns).alias("_content")))
+    changed = (lines.withColumn("_before", F.lag("_content").over(in_order))
+               .where(~F.col("_content").eqNullSafe(F.col("_before"))))
+    return changed.select(*columns, F.row_number().over(in_order).alias("version"), *S.FEED_ORDER,
+                          F.lead("_content").over(in_order).isNull().alias("is_current"))
+
+
 # ------------------------------------------------------------------ users ---
 
 def kept_user_lines(users: DataFrame) -> DataFrame:
-    return classify_keyed_feed(users, S.USERS).where(F.col(REASON).isNull()).drop(REASON)
+    return first_valid_lines(users, S.USERS)
 
 
 def dim_user_profile(users: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from adlake.functions import metrics as M
 from adlake.functions.timefn import month_start
 from adlake.operators.collated import fold_spellings, with_canonical
 from adlake.operators.topk import rank_within_groups, top_k_per_group
-from adlake.plans.reports import recent_events
+from adlake.plans.reports import cutoff_literal, recent_events
 from adlake.plans.warehouse import Warehouse
 
 
@@ -68,13 +68,14 @@ def location_device_rollup(wh: Warehouse, as_of=None, days: int = 30) -> DataFra
         "revenue", M.ctr("clicks", "impressions").alias("ctr"))
 
 
-def _per_user(events: DataFrame) -> DataFrame:
-    return events.groupBy("user_id").agg(M.impressions().alias("impressions"), M.click_count().alias("clicks"))
+def _per_user(wh: Warehouse) -> DataFrame:
+    """Impressions and clicks per user, known or not: join the result to the users."""
+    return wh.events_of_any_user.groupBy("user_id").agg(M.impressions().alias("impressions"), M.click_count().alias("clicks"))
 
 
 def interest_engagement(wh: Warehouse) -> DataFrame:
     """Audience, impressions and clicks per interest; each user counts under all of theirs."""
-    holders = wh.user_interest.join(_per_user(wh.events), "user_id", "left")
+    holders = wh.user_interest.join(_per_user(wh), "user_id", "left")
     per_interest = holders.groupBy("interest_id").agg(
         F.count(F.lit(1)).alias("users"),
         F.sum(F.coalesce("impressions", F.lit(0))).alias("impressions"),
@@ -108,7 +109,7 @@ def interest_cooccurrence(wh: Warehouse) -> DataFrame:
 def audience_breakdown(wh: Warehouse) -> DataFrame:
     """Users, impressions and clicks per profile gender and age, all time."""
     profile = wh.user_profile.select("user_id", "gender", "age")
-    pre = (_per_user(wh.events).join(profile, "user_id")
+    pre = (_per_user(wh).join(profile, "user_id")
            .groupBy("gender", "age").agg(F.count(F.lit(1)).alias("users"),
                                          F.sum("impressions").alias("impressions"),
                                          F.sum("clicks").alias("clicks")))
@@ -136,8 +137,8 @@ def slot_size_performance(wh: Warehouse) -> DataFrame:
 
 def _pair_counts(wh: Warehouse) -> DataFrame:
     """Impressions and clicks per (campaign, user): the unit of reach and frequency."""
-    return wh.events.groupBy("campaign_id", "user_id").agg(
-        M.impressions().alias("impressions"), M.click_count().alias("clicks"))
+    return wh.of_known_users(wh.events_of_any_user.groupBy("campaign_id", "user_id").agg(
+        M.impressions().alias("impressions"), M.click_count().alias("clicks")))
 
 
 def campaign_reach(wh: Warehouse) -> DataFrame:
@@ -170,16 +171,16 @@ def top_users_per_campaign(wh: Warehouse, k: int = 3) -> DataFrame:
 
 def inactive_campaigns(wh: Warehouse, as_of=None, days: int = 30) -> DataFrame:
     """Campaigns with no event in the trailing window, with their latest event time."""
-    active = recent_events(wh, as_of, days).select("campaign_id").distinct()
     last = wh.events.groupBy("campaign_id").agg(F.max("event_ts").alias("last_event_ts"))
-    return (wh.campaign.join(active, "campaign_id", "left_anti").join(last, "campaign_id", "left")
+    silent = F.col("last_event_ts").isNull() | (F.col("last_event_ts") < cutoff_literal(as_of, days))
+    return (wh.campaign.join(last, "campaign_id", "left").where(silent)
             .select("campaign_id", "campaign_name", "advertiser_id", "campaign_end_date", "last_event_ts"))
 
 
 def signup_cohort_engagement(wh: Warehouse) -> DataFrame:
     """Users, active users, impressions and clicks per signup month."""
     profiles = wh.user_profile.select("user_id", month_start("signup_date").alias("signup_month"))
-    joined = profiles.join(_per_user(wh.events), "user_id", "left")
+    joined = profiles.join(_per_user(wh), "user_id", "left")
     per_cohort = joined.groupBy("signup_month").agg(
         F.count(F.lit(1)).alias("users"), F.count("impressions").alias("active_users"),
         F.sum(F.coalesce("impressions", F.lit(0))).cast("long").alias("impressions"),
@@ -269,7 +270,7 @@ def budget_exhaustion_date(wh: Warehouse) -> DataFrame:
                  .withColumn("_cum", F.col("_before") + F.sum("ts_spend").over(w2))
                  .where(F.col("_cum") >= F.col("budget"))
                  .groupBy("campaign_id").agg(F.min("event_ts").alias("exhausted_at")))
-    totals = costs.groupBy("campaign_id").agg(F.sum("ad_cost").alias("_spent"))
+    totals = daily.groupBy("campaign_id").agg(F.sum("day_spend").alias("_spent"))
     return (budgets.join(totals, "campaign_id", "left").join(exhausted, "campaign_id", "left")
             .select("campaign_id", "budget",
                     F.coalesce("_spent", F.lit(0)).cast("decimal(20,2)").alias("spent_total"),

@@ -18,6 +18,8 @@ from adlake import schema as S
 from adlake.operators import integrity as I
 from adlake.operators import normalize as N
 from adlake.sources.feeds import Feeds
+from adlake.sources.jdbc import PARTITION_KEYS, read_jdbc
+from adlake.sources.tables import read_table
 
 
 class Warehouse:
@@ -86,19 +88,38 @@ class Warehouse:
         """The fact without event ids: what every report reads."""
         return N.conform_events(self.accepted_event_lines)
 
+    @cached_property
+    def events_of_any_user(self) -> DataFrame:
+        """Events that pass every rule but the check of the user.
+
+        For totals per user, which are joined to the users afterwards: a busy
+        user's events are summed before they meet their key.
+        """
+        return N.conform_events(self._lines_of_any_user)
+
+    @cached_property
+    def _lines_of_any_user(self) -> DataFrame:
+        return (I.valid_lines(self.feeds.events, S.AD_EVENTS)
+                .join(self.campaign_key_lines, "campaign_id", "left_semi"))
+
+    def of_known_users(self, totals: DataFrame) -> DataFrame:
+        """The rows whose user the warehouse holds."""
+        return totals.join(self.user_key_lines, "user_id", "left_semi")
+
     @cached_property
     def ad_event(self) -> DataFrame:
         """The fact as stored, with event ids."""
         return N.fact_ad_event(self.accepted_event_lines)
 
-    def events_since(self, cutoff) -> DataFrame:
+    def events_since(self, cutoff, any_user: bool = False) -> DataFrame:
         """Fact rows (no ids) with event_ts at or after ``cutoff`` (a zone-free timestamp literal).
 
         The bound is applied to the delivered timestamp, which is exact because
         a time rounds up to the cutoff only from at most half a second before
         it, so the filter reaches the Parquet scan.
         """
-        raw = self.accepted_event_lines.where(F.col("event_ts") >= cutoff - F.expr("INTERVAL '0.5' SECOND"))
+        lines = self._lines_of_any_user if any_user else self.accepted_event_lines
+        raw = lines.where(F.col("event_ts") >= cutoff - F.expr("INTERVAL '0.5' SECOND"))
         return N.conform_events(raw).where(F.col("event_ts") >= cutoff)
 
     def table(self, name: str) -> DataFrame:
@@ -116,7 +137,6 @@ class StoredWarehouse:
         self.spark, self.root = spark, root
 
     def _read(self, name: str) -> DataFrame:
-        from adlake.sources.tables import read_table
         return read_table(self.spark, self.root, name)
 
     @cached_property
@@ -145,18 +165,32 @@ class StoredWarehouse:
 
     @cached_property
     def ad_event(self) -> DataFrame:
-        from adlake.sources.tables import read_event_table, table_path
-        return read_event_table(self.spark, table_path(self.root, "ad_event"))
+        return self._read("ad_event")
 
     @cached_property
     def events(self) -> DataFrame:
         return self.ad_event.drop("event_id")
 
-    def events_since(self, cutoff) -> DataFrame:
-        return self.events.where((F.col("event_date") >= F.to_date(cutoff)) & (F.col("event_ts") >= cutoff))
+    @property
+    def events_of_any_user(self) -> DataFrame:
+        return self.events
 
-    def latest_event_date(self):
-        return self.events.agg(F.max("event_date")).first()[0]
+    def of_known_users(self, totals: DataFrame) -> DataFrame:
+        return totals
+
+    def events_since(self, cutoff, any_user: bool = False) -> DataFrame:
+        return self.events.where((F.col("event_date") >= F.to_date(cutoff)) & (F.col("event_ts") >= cutoff))
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+class DatabaseWarehouse(StoredWarehouse):
+    """The warehouse held in a relational database, as ``write_warehouse`` fills it."""
+
+    def __init__(self, spark: SparkSession, url: str, driver: str | None = None):
+        super().__init__(spark, url)
+        self.driver = driver
+
+    def _read(self, name: str) -> DataFrame:
+        return read_jdbc(self.spark, self.root, name, S.WAREHOUSE[name], self.driver, PARTITION_KEYS.get(name))

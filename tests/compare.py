@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-FEED_TABLES = ("campaign_feed", "user_feed", "ad_event_feed", "known_advertisers", "known_interests")
+FEED_TABLES = ("campaign_feed", "user_feed", "ad_event_feed", "known_advertisers", "known_interests",
+               "stored_advertisers")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
