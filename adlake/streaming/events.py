@@ -222,28 +222,26 @@ def flag_late(batch: DataFrame, seen_before) -> DataFrame:
 
     An hour closes once an event more than the lateness allowance past its end
     has been received strictly before the row. The largest event time received
-    before each row is found coarse to fine: ``seen_before`` (earlier
-    micro-batches), then earlier arrival minutes of this batch (one row per
-    minute), then earlier rows of the row's own arrival minute.
+    before each arrival time comes from ``seen_before`` (earlier micro-batches),
+    the earlier arrival minutes of this batch and the earlier arrival times of
+    the same minute. Rows without an event or arrival time are never late.
     """
-    rows = (batch.where(F.col("event_ts").isNotNull())
-            .withColumn("_minute", hour_start("received_ts") + F.make_dt_interval(
-                F.lit(0), F.lit(0), F.minute("received_ts"), F.lit(0)))
-            .withColumn("_rx", F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
-                                                F.col("received_ts"))))
-    per_minute = rows.groupBy("_minute").agg(F.max("event_ts").alias("_minute_max"))
+    into_minute = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.date_part(F.lit("SECOND"), "received_ts"))
+    arrivals = (batch.where(F.col("received_ts").isNotNull())
+                .groupBy("received_ts").agg(F.max("event_ts").alias("_newest"))
+                .withColumn("_minute", F.col("received_ts") - into_minute))
+    before = lambda window: F.max("_newest").over(window.rowsBetween(Window.unboundedPreceding, -1))
     # One row per arrival minute of the micro-batch: a small, bounded table.
-    earlier = per_minute.select(
-        "_minute", F.max("_minute_max").over(
-            Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_minute"))
-    within = F.max("event_ts").over(
-        Window.partitionBy("_minute").orderBy("_rx").rangeBetween(Window.unboundedPreceding, -1))
-    seen = F.greatest(F.col("_before_minute"), F.col("_within"),
-                      F.lit(seen_before.isoformat(sep=" ") if seen_before else None).cast("timestamp_ntz"))
+    minutes = arrivals.groupBy("_minute").agg(F.max("_newest").alias("_newest")).select(
+        "_minute", before(Window.orderBy("_minute")).alias("_before_minute"))
+    known = F.lit(seen_before.isoformat(sep=" ") if seen_before else None).cast("timestamp_ntz")
+    seen = (arrivals.withColumn("_within", before(Window.partitionBy("_minute").orderBy("received_ts")))
+            .join(minutes, "_minute")
+            .select("received_ts", F.greatest("_before_minute", "_within", known).alias("_seen")))
     hour_end = hour_start("event_ts") + F.expr("INTERVAL 1 HOUR")
-    late = F.coalesce(hour_end <= seen - F.expr(f"INTERVAL {LATENESS_HOURS} HOURS"), F.lit(False))
-    return (rows.join(earlier, "_minute").withColumn("_within", within).withColumn("late", late)
-            .drop("_minute", "_rx", "_before_minute", "_within"))
+    late = F.coalesce(hour_end <= F.col("_seen") - F.expr(f"INTERVAL {LATENESS_HOURS} HOURS"), F.lit(False))
+    return (batch.join(seen, "received_ts", "left").withColumn("late", late).drop("_seen")
+            .select(*batch.columns, "late"))
 
 
 def start_late_event_quarantine(accepted_lines: DataFrame, on_time: str, late: str, state: str,

@@ -181,4 +181,5 @@ def test_late_quarantine_matches_arrival_order(spark, setup):
     want = Counter((b, e.to_pydatetime(), r.to_pydatetime())
                    for b, e, r in rows[is_late.fillna(False)][["batch_id", "event_ts", "received_ts"]].itertuples(index=False))
     assert got == want and len(want) > 0
-    assert late.count() + on.count() == len(rows)
+    # Rows without an event time are on time: nothing is lost.
+    assert late.count() + on.count() == wh.accepted_event_lines.count() > len(rows)
