@@ -56,6 +56,10 @@ class Block:
     outside: bool
     in_article: bool
 
+    @property
+    def linked(self) -> bool:
+        return self.link_chars > LINK_DENSITY * len(self.text)
+
 
 def blocks_of(html: str) -> list[Block]:
     """The page's non-empty blocks in order, with decoded references and single spaces."""
@@ -130,46 +134,46 @@ def blocks_of(html: str) -> list[Block]:
     return out
 
 
-def first_label(block: Block, has_article: bool) -> bool | None:
-    """True for text, False for the rest of the page, None for a block that is too short to tell."""
-    if block.outside or has_article and not block.in_article:
+def first_label(block: Block) -> bool | None:
+    """True for text, False for the rest of the page, None for a block that does not tell by itself."""
+    if block.outside:
         return False
+    if block.linked:
+        return None if block.in_article else False
     words = block.text.split()
-    linked = block.link_chars > LINK_DENSITY * len(block.text)
-    if block.in_article:
-        return None if linked else True
-    if linked:
-        return False
     if len(words) < SHORT_WORDS:
         return None
     density = sum(w.strip(".,;:!?\"'()").lower() in STOP_WORDS for w in words) / len(words)
     if density >= STOP_DENSITY:
         return True
-    return False if len(words) >= LONG_WORDS else None
+    return False if len(words) >= LONG_WORDS and not block.in_article else None
 
 
 def main_text(html: str | None) -> str:
     """Main text of a page, one line a block; empty for a null page or one without text."""
     blocks = blocks_of(html or "")
-    has_article = any(b.in_article and not b.outside for b in blocks)
-    labels = [first_label(b, has_article) for b in blocks]
+    labels = [first_label(b) for b in blocks]
     before: list[tuple[int, bool] | None] = []
     after: list[tuple[int, bool] | None] = []
     for order, into in ((range(len(blocks)), before), (reversed(range(len(blocks))), after)):
-        last = None
+        last: dict[bool, tuple[int, bool] | None] = {True: None, False: None}  # inside and outside of articles
         for i in order:
             if labels[i] is not None and not blocks[i].outside:
-                last = i, labels[i]
-            into.append(last)
+                last[blocks[i].in_article] = i, labels[i]
+            into.append(last[blocks[i].in_article])
     after.reverse()
+    chars = {side: sum(len(b.text) - b.link_chars for b in blocks if not b.outside and b.in_article == side)
+             for side in (True, False)}
     kept = []
     for i, block in enumerate(blocks):
         label = labels[i]
         if label is None:
             near = [x for x in (before[i], after[i]) if x]
             closest = min((abs(x[0] - i) for x in near), default=0)
-            # Equally near neighbours that differ, or none at all, leave the block in the text.
-            label = any(x[1] for x in near if abs(x[0] - i) == closest) if near else True
+            # Equally near neighbours that differ leave the block in the text.
+            label = any(x[1] for x in near if abs(x[0] - i) == closest)
+            if not near:  # nothing on this side tells: articles stay, and the rest if it is the larger part
+                label = not block.linked and (block.in_article or chars[False] > chars[True])
         if label:
             kept.append(block.text)
     return "\n".join(kept)

@@ -171,3 +171,14 @@ def test_main_text_leaves_out_the_rest_of_the_page(spark):
     rows = [(1, page, "old"), (2, None, None), (3, "", "x"), (3, "", "x"), (4, "<p 'broken " * 2000, None)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()
     assert len(found) == 5 and {r.n_chars for r in found if r.page_id in (2, 3)} == {0}
+
+
+def test_main_text_finds_prose_outside_an_article():
+    # Pages made up for the test.
+    prose = "The house that is in the middle of the street was built by a man who had come to the town with his family."
+    story = f"<div><h2>Old house</h2><p>{prose}</p><p>Yes.</p></div>"
+    assert main_text(f"{story}<article><a href=x>Next story</a></article>") == f"Old house\n{prose}\nYes."
+    assert main_text(f"<article><p>{prose}</p></article>{story}") == f"{prose}\nOld house\n{prose}\nYes."
+    assert main_text(f"<div>By A. B.</div><article><p>{prose}</p><pre>x = 1</pre></article><div>Print</div>") == f"{prose}\nx = 1"
+    lines = ["Rain on roofs", "Wind in trees", "Night comes soon"]
+    assert main_text("".join(f"<p>{x}</p>" for x in lines) + "<article><a href=x>More</a></article>") == "\n".join(lines)
