@@ -182,3 +182,27 @@ def test_main_text_finds_prose_outside_an_article():
     assert main_text(f"<div>By A. B.</div><article><p>{prose}</p><pre>x = 1</pre></article><div>Print</div>") == f"{prose}\nx = 1"
     lines = ["Rain on roofs", "Wind in trees", "Night comes soon"]
     assert main_text("".join(f"<p>{x}</p>" for x in lines) + "<article><a href=x>More</a></article>") == "\n".join(lines)
+
+
+def test_main_text_looks_into_containers_with_misleading_names():
+    # Pages made up for the test.
+    prose = "The house that is in the middle of the street was built by a man who had come to the town with his family."
+    long = f"{prose} It was sold."
+    article = f"<article><h1>House</h1><p>{prose}</p></article>"
+    for around in ('<div class="layout has-sidebar">%s</div>', "<form>%s</form>", '<div class="has-comments">%s</div>'):
+        assert main_text(around % article) == f"House\n{prose}"
+        assert main_text(around % f"<h1>House</h1><p>{long}</p>") == f"House\n{long}"
+    related = f'<section id="related-work"><h2>Work</h2><p>{long}</p></section>'
+    rest = f'<div class="comments"><p>{long}</p></div><div class="related"><article>Next story</article></div>'
+    assert main_text(article.replace("</article>", f"{related}</article>{rest}")) == f"House\n{prose}\nWork\n{long}"
+
+
+def test_main_text_ends_elements_without_end_tags():
+    # Pages made up for the test.
+    prose = "The house that is in the middle of the street was built by a man who had come to the town with his family."
+    assert main_text(f'<p class="notice">Sale<p>{prose}</p><p>Yes.</p>') == f"{prose}\nYes."
+    assert main_text(f'<div><p class="notice">Sale</div>{prose}') == prose
+    assert main_text(f'<ul><li class="ad">Sale<li>{prose}<li class="ad">Sale</ul><p>{prose}') == f"{prose}\n{prose}"
+    assert main_text(f'<dl><dt class="ad">Sale<dd>{prose}<dd class="ad">Sale<dt>Yes</dl>') == f"{prose}\nYes"
+    assert main_text(f'<table><tr><td class="menu">Home<td>{prose}</table>') == prose
+    assert main_text(f'<div class="ad"><div>Sale</div>Buy <b>now</b></div><p>{prose}') == prose
