@@ -10,7 +10,7 @@ from adlake.llm.decontamination import find_contamination
 from adlake.llm.jaccard import link_texts
 from adlake.llm.main_text import extract_main_text, main_text
 from adlake.llm.packing import pack
-from adlake.llm.personal_data import find_personal_data, redact
+from adlake.llm.personal_data import find_personal_data, fit_spans, redact
 from adlake.llm.repeats import remove_repeats
 from adlake.llm.toxicity import fit_severity, score_severity
 
@@ -144,6 +144,21 @@ def test_personal_data_matches_plain_patterns(spark):
         assert r.text == texts[r.doc_id] if not expected else "[" in r.text
 
 
+def test_local_phone_numbers_are_learned_from_clear_ones(spark):
+    rng = random.Random(6)
+    # Made up: phone numbers, and numbers of a table in another format.
+    phone = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    other = lambda: f"{rng.randrange(10, 99)} {rng.randrange(1000, 9999)} {rng.randrange(1000, 9999)}"
+    texts = [f"reach +1 {phone()} now" for _ in range(40)] + [f"Call us at {phone()} now" for _ in range(40)]
+    texts += [f"ask {phone()} now" for _ in range(60)] + [f"sums {other()} now" for _ in range(200)]
+    schema = "doc_id long, text string"
+    model = fit_spans(spark.createDataFrame(list(enumerate(texts)), schema))
+    held_out = ["ask (555) 123-4567 now", "sums 12 3456 7890 now", "tel: 12 3456 7890 now", "reach +1 (555) 123-4567 now"]
+    found = by_id(redact(find_personal_data(spark.createDataFrame(list(enumerate(held_out)), schema), model)))
+    assert [found[i].text for i in range(4)] == [
+        "ask [LOCAL_PHONE] now", held_out[1], "tel: [LOCAL_PHONE] now", "reach [PHONE] now"]
+
+
 def test_severity_finds_held_out_texts(spark):
     rng = random.Random(4)
     # Made up: "grim..." words stand for insults.
