@@ -159,6 +159,18 @@ def test_local_phone_numbers_are_learned_from_clear_ones(spark):
         "ask [LOCAL_PHONE] now", held_out[1], "tel: [LOCAL_PHONE] now", "reach [PHONE] now"]
 
 
+def test_rare_credentials_are_learned_from_a_small_sample(spark):
+    rng = random.Random(7)
+    # Made up: random tokens, of which few are assigned as credentials.
+    token = lambda: "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGH23456789", k=23)) + "7"
+    texts = [f"see {token()} there" for _ in range(6000)] + [f'token = "{token()}"' for _ in range(12)]
+    schema = "doc_id long, text string"
+    model = fit_spans(spark.createDataFrame(list(enumerate(texts)), schema), sample_rows=100)
+    held_out = [f'token = "{token()}"', f"see {token()} there"]
+    found = by_id(redact(find_personal_data(spark.createDataFrame(list(enumerate(held_out)), schema), model)))
+    assert [found[i].text for i in range(2)] == ['token = "[SECRET]"', held_out[1]]
+
+
 def test_severity_finds_held_out_texts(spark):
     rng = random.Random(4)
     # Made up: "grim..." words stand for insults.
