@@ -25,7 +25,8 @@ from adlake.llm.store import stored, text_slices
 #: Bytes of words after A-Z became a-z: digits, letters and all of non-ASCII UTF-8; the rest separates.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
                     for c in range(256))
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+#: A word of a text, as a pattern for Python and for SQL functions.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 HITS = ("n_words long, n_hit long, items array<string>, "
         "spans array<struct<start:long,end:long>>, word_ranges array<struct<start:long,end:long>>")
 
@@ -82,7 +83,7 @@ def merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _original_spans(text: str, ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Word ranges as character offsets of the text as it was."""
-    at = [m.span() for m in _WORD.finditer(text)]
+    at = [m.span() for m in re.finditer(WORD, text)]
     return [(at[a][0], at[b - 1][1]) for a, b in ranges]
 
 

@@ -13,6 +13,7 @@ from adlake.llm.packing import pack
 from adlake.llm.personal_data import find_personal_data, fit_spans, redact
 from adlake.llm.repeats import remove_repeats
 from adlake.llm.toxicity import fit_severity, score_severity
+from corpus_pipeline import drop_benchmarks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -108,6 +109,18 @@ def test_contamination_matches_brute_force(spark):
     assert by_id(find_contamination(docs, bench.limit(0)))[0]["n_hit"] == 0
 
 
+def test_short_benchmark_items_alone_drop_no_document(spark, work_dir):
+    # Made up for the test.
+    long = "which of the two rivers that meet below the old town is longer"
+    first, second = "who built the first stone bridge", "when did the last ferry sail"
+    items = [(1, "yes"), (2, "42"), (3, long), (4, first), (5, second), (6, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{work_dir}/benchmark.parquet")
+    texts = ["Yes, there were 42 of them.", f"He asked {long}.", f"He asked {first}.", f"1. {first}? 2. {second}?", None,
+             f"{first}; then again, {first}", "42 " * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(by_id(drop_benchmarks(spark, docs, work_dir))) == [0, 2, 4, 5, 6]
+
+
 def test_packing_keeps_every_token_once_and_pads_nothing():
     rng = random.Random(1)
     for _ in range(200):
