@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.llm.decontamination import find_contamination
+from adlake.llm.exact_copies import find_copies
 from adlake.llm.jaccard import link_texts
 from adlake.llm.main_text import extract_main_text
 from adlake.llm.packing import pack_documents
 from adlake.llm.personal_data import find_personal_data, fit_spans
 from adlake.llm.repeats import remove_repeats
+from adlake.llm.store import stored
 from adlake.llm.toxicity import fit_severity, score_severity
+from adlake.llm.vector_codes import encode_vectors, learn_codebooks
 from adlake.llm.vector_search import quantised, top_k
 from adlake.llm.warc import read_archives, write_archives
 from adlake.session import fresh_work_dir
@@ -98,3 +101,19 @@ def contamination(spark: SparkSession, root: str) -> DataFrame:
     found = find_contamination(table(spark, root, "documents").select("doc_id", "text"), table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as four bytes, with the error this makes for it and for all vectors of its label."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding", "label")
+    books = learn_codebooks(vectors)
+    written = ",".join(str(x) for book in books for entry in book for x in entry)
+    codes = stored(encode_vectors(vectors, books).select("vec_id", "label", "code", "error"), "codes")
+    totals = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.sha2(F.lit(written), 256).alias("codebooks_sha256"))
+
+
+def identical_documents(spark: SparkSession, root: str) -> DataFrame:
+    """For every document the one that stays of those with the same text."""
+    return find_copies(table(spark, root, "documents"))
