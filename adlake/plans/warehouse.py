@@ -19,7 +19,7 @@ from adlake.operators import integrity as I
 from adlake.operators import normalize as N
 from adlake.sources.feeds import Feeds
 from adlake.sources.jdbc import PARTITION_KEYS, read_jdbc
-from adlake.sources.tables import read_table
+from adlake.sources.tables import in_period, read_table
 
 
 class Warehouse:
@@ -179,7 +179,7 @@ class StoredWarehouse:
         return totals
 
     def events_since(self, cutoff, any_user: bool = False) -> DataFrame:
-        return self.events.where((F.col("event_date") >= F.to_date(cutoff)) & (F.col("event_ts") >= cutoff))
+        return in_period(self.events, since=cutoff)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
