@@ -435,11 +435,6 @@ def export_to_database(spark: SparkSession, root: str, url: str | None = None,
 
 # ------------------------------------------------------ landing folder ---
 
-def detect_encodings(spark: SparkSession, root: str) -> DataFrame:
-    """The character encoding and size of every landing file."""
-    return LD.detect_encodings(read_landing_files(spark, root))
-
-
 def _landing_folder(spark: SparkSession, root: str) -> str:
     """Write the landing table's files to a fresh folder (the landing folder stand-in)."""
     folder = fresh_work_dir(spark, "landing")
@@ -447,6 +442,11 @@ def _landing_folder(spark: SparkSession, root: str) -> str:
     return folder
 
 
+def detect_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """The character encoding and size of every file in the landing folder that is not empty."""
+    return LD.detect_encodings(spark, _landing_folder(spark, root))
+
+
 def scan_csv(spark: SparkSession, root: str) -> DataFrame:
     """The ad event CSV files of the landing folder as text rows, columns bound by header name."""
     rows = LD.scan_feed(spark, _landing_folder(spark, root), "ad_events", path_filter="/ad_events_")

@@ -87,7 +87,8 @@ def cast_feed(text_rows: DataFrame, feed: str) -> DataFrame:
 def load_landing_folder(spark: SparkSession, folder: str, warehouse_root: str, load_id: str) -> DataFrame:
     """Load every feed file of the folder into a fresh warehouse; counts per table."""
     checkpoint_root(spark)
-    cast = {feed: cast_feed(LD.scan_feed(spark, folder, feed), feed).checkpoint() for feed in LD.FEED_COLUMNS}
+    landing = LD.LandingFolder(spark, folder)
+    cast = {feed: cast_feed(LD.scan_feed(spark, landing, feed), feed).checkpoint() for feed in LD.FEED_COLUMNS}
     uncastable = {feed: df.where(F.col(REASON).isNotNull()).count() for feed, df in cast.items()}
     good = {feed: df.where(F.col(REASON).isNull()).drop(REASON) for feed, df in cast.items()}
     feeds = Feeds.without_stored_dimensions(spark, good[S.CAMPAIGNS], good[S.USERS], good[S.AD_EVENTS])
