@@ -26,6 +26,7 @@ from adlake.plans import load as L
 from adlake.plans import models as MD
 from adlake.plans import quality as Q
 from adlake.plans import reports as R
+from adlake.plans import upkeep as U
 from adlake.plans.warehouse import DatabaseWarehouse, StoredWarehouse, Warehouse
 from adlake.session import fresh_work_dir
 from adlake.sources import landing as LD
@@ -378,6 +379,13 @@ def retry_quarantined_events(spark: SparkSession, root: str, warehouse_root: str
     return L.retry_held_events(spark, target)
 
 
+def erase_users(spark: SparkSession, root: str, user_ids: list[int], warehouse_root: str | None = None) -> DataFrame:
+    """Load the feeds, then delete all data of the given users from the tables and the quarantine."""
+    target = warehouse_root or fresh_work_dir(spark, "warehouse")
+    L.load_warehouse(spark, Feeds.read(spark, root), target, "initial-load")
+    return U.erase_users(spark, target, user_ids)
+
+
 def database_warehouse_reports(spark: SparkSession, root: str, as_of=None, url: str | None = None,
                                driver: str | None = None) -> DataFrame:
     """Load the warehouse, copy its six tables to a database and run the seven standard reports there.
@@ -394,7 +402,7 @@ def database_warehouse_reports(spark: SparkSession, root: str, as_of=None, url:
 
 
 def resume_event_load(spark: SparkSession, root: str, warehouse_root: str | None = None,
-                      batches_per_commit: int = 0) -> DataFrame:
+                      batches_per_commit: int = L.BATCHES_PER_COMMIT) -> DataFrame:
     """Append pending event batches to the event table and return the table."""
     target = warehouse_root or fresh_work_dir(spark, "events")
     L.load_event_batches(spark, Feeds.read(spark, root), target, batches_per_commit)

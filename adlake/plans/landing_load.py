@@ -93,8 +93,8 @@ def load_landing_folder(spark: SparkSession, folder: str, warehouse_root: str, l
     good = {feed: df.where(F.col(REASON).isNull()).drop(REASON) for feed, df in cast.items()}
     feeds = Feeds.without_stored_dimensions(spark, good[S.CAMPAIGNS], good[S.USERS], good[S.AD_EVENTS])
     for feed, df in cast.items():
-        (df.where(F.col(REASON).isNotNull()).write.mode("append")
-         .parquet(f"{warehouse_root.rstrip('/')}/{L.QUARANTINE}/uncastable_{feed}"))
+        (df.where(F.col(REASON).isNotNull()).withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id")
+         .parquet(f"{warehouse_root.rstrip('/')}/{L.QUARANTINE}/{L.UNCASTABLE}{feed}"))
     counts = L.load_warehouse(spark, feeds, warehouse_root, load_id)
     extra = F.coalesce(F.create_map(*[x for t, f in L.REJECTS_FOR.items()
                                       for x in (F.lit(t), F.lit(uncastable[f]))])[F.col("table_name")], F.lit(0))

@@ -19,7 +19,12 @@ from adlake.operators import integrity as I
 from adlake.operators import normalize as N
 from adlake.sources.feeds import Feeds
 from adlake.sources.jdbc import PARTITION_KEYS, read_jdbc
-from adlake.sources.tables import in_period, read_table
+from adlake.sources.tables import campaign_days, in_period, read_table
+
+
+def _campaign_totals(events: DataFrame) -> DataFrame:
+    return events.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("impressions"), F.count_if("was_clicked").alias("clicks"), F.sum("ad_cost").alias("spend"))
 
 
 class Warehouse:
@@ -122,6 +127,11 @@ class Warehouse:
         raw = lines.where(F.col("event_ts") >= cutoff - F.expr("INTERVAL '0.5' SECOND"))
         return N.conform_events(raw).where(F.col("event_ts") >= cutoff)
 
+    @property
+    def campaign_totals(self) -> DataFrame:
+        """All-time impressions, clicks and spend of every campaign with events."""
+        return _campaign_totals(self.events)
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -181,6 +191,15 @@ class StoredWarehouse:
     def events_since(self, cutoff, any_user: bool = False) -> DataFrame:
         return in_period(self.events, since=cutoff)
 
+    @property
+    def campaign_totals(self) -> DataFrame:
+        """All-time totals from the stored daily ones, which every load keeps up to date; events are not read."""
+        days = campaign_days(self.spark, self.root)
+        if days is None:
+            return _campaign_totals(self.events)
+        return days.groupBy("campaign_id").agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
+                                               F.sum("spend").cast(S.TOTAL).alias("spend"))
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -192,5 +211,9 @@ class DatabaseWarehouse(StoredWarehouse):
         super().__init__(spark, url)
         self.driver = driver
 
+    @property
+    def campaign_totals(self) -> DataFrame:
+        return _campaign_totals(self.events)
+
     def _read(self, name: str) -> DataFrame:
         return read_jdbc(self.spark, self.root, name, S.WAREHOUSE[name], self.driver, PARTITION_KEYS.get(name))
