@@ -12,6 +12,7 @@ they hold an article or long prose: names such as has-sidebar say little about t
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -63,8 +64,9 @@ _ITEM_STOPS = _BLOCKS_AND_CELLS - {"address", "div", "p", "li", "dt", "dd"}
 _ENDS = ({"li": ({"li"}, _ITEM_STOPS), "a": ({"a"}, _SCOPE)} | dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, _ITEM_STOPS))
          | dict.fromkeys(_CELLS, (_CELLS, {"table"})) | {"tr": (_CELLS | {"tr"}, {"table"})}
          | dict.fromkeys(("thead", "tbody", "tfoot"), (_TABLE, {"table"})))
-#: Open elements that are followed; deeper ones count as siblings, as in browsers.
+#: Open elements that are followed one by one. Of more, those that begin no area of their own are only counted.
 _DEPTH = 512
+_UNCLOSED = re.compile(rf"<!--(?!.*-->\Z)|<({_RAW})\b(?!.*</\1\s*>\Z)", re.S | re.I)
 
 LONG_WORDS, SHORT_WORDS, STOP_DENSITY, LINK_DENSITY = 25, 8, 0.2, 0.5
 
@@ -121,6 +123,7 @@ def blocks_of(html: str) -> list[Block]:
     in_link = breaks = 0
     area = Area()
     opened: list[tuple[str, Area, Area]] = []  # open elements with the areas around and inside them
+    counted: Counter[str] = Counter()  # further open elements by name
 
     def flush() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -161,7 +164,8 @@ def blocks_of(html: str) -> list[Block]:
         return False
 
     at = 0
-    for token in _TOKEN.finditer(html):
+    last = html.rfind(">") + 1  # no markup ends behind it
+    for token in _TOKEN.finditer(html, 0, last):
         put(html[at:token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
@@ -182,7 +186,10 @@ def blocks_of(html: str) -> list[Block]:
             flush()
             breaks = 0
         if closing:
-            end((tag,), _SCOPES.get(tag, _SCOPE))
+            if counted[tag]:
+                counted[tag] -= 1
+            else:
+                end((tag,), _SCOPES.get(tag, _SCOPE))
             continue
         if tag in _BLOCKS:
             end(("p",), _BLOCKS_AND_CELLS)
@@ -194,12 +201,15 @@ def blocks_of(html: str) -> list[Block]:
             while end(*_ENDS[tag]):
                 pass
         if tag not in _VOID and not token["rest"].rstrip().endswith("/"):
-            if len(opened) == _DEPTH:
-                enter(opened.pop()[1])
+            if len(opened) >= _DEPTH:
+                plain = next((i for i in reversed(range(len(opened))) if opened[i][1] is opened[i][2]), None)
+                if plain is not None:
+                    counted[opened.pop(plain)[0]] += 1
             around = area
             enter(area_of(tag, token["rest"], area))
             opened.append((tag, around, area))
-    put(html[at:])
+    if not (at == last and at and _UNCLOSED.match(token[0])):
+        put(html[at:].partition("<!--")[0])
     flush()
     return out
 

@@ -6,8 +6,8 @@ that still holds it. A segment tree over the remaining capacities finds that win
 logarithmic time. At the end the gaps are closed by cutting pieces of the emptiest
 windows, and the last window is cut at powers of two, so that no sequence is padded.
 
-Each task packs the documents of its own partition, ``pool`` at a time: nothing is
-shuffled, memory is bounded, and a lost task is packed again on its own.
+Each task packs the documents of its own partition, a bounded number of documents and tokens
+at a time: nothing is shuffled, memory is bounded, and a lost task is packed again on its own.
 """
 
 from __future__ import annotations
@@ -169,7 +169,8 @@ def _cut(window: list[Piece], tokens: int) -> list[Piece]:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, *, doc_id: str = "doc_id", text: str = "text",
-                   capacity: int = 1024, end_id: int = 0, pool: int = 8192, with_ids: bool = False) -> DataFrame:
+                   capacity: int = 1024, end_id: int = 0, pool: int = 8192,
+                   pool_tokens: int = 16_000_000, with_ids: bool = False) -> DataFrame:
     """One row per piece of a document: where it starts and which sequence holds it at which offset.
 
     ``tokenizer`` is the path of a byte-level vocabulary file; the caller's copy is sent to the
@@ -208,12 +209,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, doc_id: str = "doc_id", t
             tokens.clear()
             return pa.RecordBatch.from_arrays(arrays, names=names)
 
+        held = 0
         for batch in text_slices(batches, text):
             id_type = batch.schema.field(doc_id).type
             ids += batch[doc_id].to_pylist()
-            tokens += [encode(t or "") + tail for t in batch[text].to_pylist()]
-            if len(ids) >= pool:
+            new = [encode(t or "") + tail for t in batch[text].to_pylist()]
+            tokens += new
+            held += sum(map(len, new)) // 4
+            if len(ids) >= pool or held >= pool_tokens:
                 yield packed()
+                held = 0
         if ids:
             yield packed()
 

@@ -12,13 +12,16 @@ every block returns its best k, and a last aggregate merges them.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _HIGH_COSINE = 0.8
 _LARGEST = 2.0**53
+_LONGEST = 2**63 - 1
 
 
 def quantised(vectors: DataFrame, scale: float, *, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
@@ -30,7 +33,13 @@ def quantised(vectors: DataFrame, scale: float, *, vec_id: str = "vec_id", embed
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     return (vectors.where(finite & (F.size(x) > 0) & F.col(vec_id).isNotNull())
             .select(F.col(vec_id).alias("vec_id"),
-                    F.transform(x, lambda v: F.floor(v * F.lit(float(scale))).cast("double")).alias("vector")))
+                    F.transform(x, lambda v: _whole(v * F.lit(float(scale)))).alias("vector")))
+
+
+def _whole(x: Column) -> Column:
+    """The floor of a double as a double; from 2**53 on doubles are whole, and they end before infinity."""
+    end = F.lit(sys.float_info.max)
+    return F.when(F.abs(x) < _LARGEST, F.floor(x).cast("double")).otherwise(F.greatest(-end, F.least(end, x)))
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -40,12 +49,13 @@ def _matrix(table: pa.Table) -> np.ndarray:
 
 def block_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
                 bucket: int = 2048) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query id, id, score) of each query's k best vectors; ties go to smaller ids, a query never finds itself."""
+    """(query id, id, score) of each query's k best vectors; ties go to smaller ids, a query never finds itself.
+
+    Products must stay below 2**53 over the number of vectors; see ``long_top_k`` for others.
+    """
     order = np.argsort(ids, kind="stable")
     ids, vectors = ids[order], vectors[order]
     lengths, query_lengths = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
-    if query_lengths.max(initial=0) * lengths.max(initial=0) * len(ids) >= _LARGEST:
-        raise ValueError("products of these vectors are too large to be exact")
     by_length = np.argsort(-lengths, kind="stable")
     # Keys order by score, then by smaller id: unique whole numbers, so a partition is exact.
     none = -int(_LARGEST)
@@ -82,6 +92,36 @@ def block_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vec
     return query_ids[at], ids[len(ids) - 1 - keys % len(ids)], keys // len(ids)
 
 
+def long_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+               k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``block_top_k``, one query at a time in whole numbers of any size; scores end at 64 bits."""
+    found, whole = [], {}
+    with np.errstate(over="ignore"):
+        longest = max(np.linalg.norm(vectors, axis=1).max(initial=0), 1)
+        reach = np.maximum(np.linalg.norm(queries, axis=1), 1) * longest
+    for query_id, query, most in zip(query_ids, queries, reach):
+        kind = np.int64 if most < 2.0**62 else object
+        if kind not in whole:
+            whole[kind] = np.array([[int(x) for x in v] for v in vectors], kind)
+        scores = whole[kind] @ np.array([int(x) for x in query], kind)
+        others = np.flatnonzero(ids != query_id)
+        if kind is np.int64 and len(others) > k:
+            others = others[scores[others] >= np.partition(scores[others], -k)[-k]]
+        best = sorted(others, key=lambda i: (-scores[i], ids[i]))[:k]
+        found += [(query_id, ids[i], max(-_LONGEST, min(_LONGEST, int(scores[i])))) for i in best]
+    return tuple(np.array(c, np.int64) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+
+
+def any_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+              k: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Lists that together hold each query's k best vectors: very long vectors are searched apart."""
+    limit = (_LARGEST / max(len(ids), 1)) ** 0.5
+    with np.errstate(over="ignore"):
+        long_query, long = (np.linalg.norm(m, axis=1) >= limit for m in (queries, vectors))
+    pairs = ((block_top_k, ~long_query, ~long), (long_top_k, ~long_query, long), (long_top_k, long_query, np.ones(len(ids), bool)))
+    return [search(query_ids[q], queries[q], ids[v], vectors[v], k) for search, q, v in pairs if q.any() and v.any()]
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, *, query_block: int = 4096,
           candidate_block: int = 32768) -> DataFrame:
     """Each query's k highest inner products: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
@@ -89,7 +129,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, *, query_block
     Both tables have ``vec_id`` and ``vector`` (an array of whole doubles, as ``quantised``
     gives). Ties go to the smaller id; a query does not find rows with its own id. With fewer
     than k candidates all are returned. Vectors meet only those of the same dimension.
-    Repeated rows of one id and vector count once.
+    Repeated rows of one id and vector count once. A score beyond 64 bits is given as the largest number of that size.
     """
     sides = [df.dropDuplicates(["vec_id", "vector"]).withColumn("d", F.size("vector")) for df in (queries, candidates)]
     n_queries, n_candidates = (max(1, -(-df.count() // size)) for df, size in zip((queries, candidates),
@@ -100,10 +140,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 20, *, query_block
     right = sides[1].withColumn("c", block(n_candidates)).withColumn("q", every(n_queries))
 
     def search(asked: pa.Table, among: pa.Table) -> pa.Table:
-        found = ([], [], [])
+        found = []
         if asked.num_rows and among.num_rows:
-            found = block_top_k(asked["vec_id"].to_numpy(), _matrix(asked), among["vec_id"].to_numpy(), _matrix(among), k)
-        return pa.table([pa.array(x, pa.int64()) for x in found], names=["query_id", "vec_id", "score"])
+            found = any_top_k(asked["vec_id"].to_numpy(), _matrix(asked), among["vec_id"].to_numpy(), _matrix(among), k)
+        columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 3
+        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
     found = (left.groupBy("q", "c", "d").cogroup(right.groupBy("q", "c", "d"))
              .applyInArrow(search, "query_id long, vec_id long, score long"))

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 RECORDS = ("archive string, position long, size long, problem string, record_type string, record_id string, "
            "refers_to string, url string, payload_digest string, payload_bytes long, payload binary")
 _NEXT = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_PADDING = re.compile(rb"[\0\r\n]*\Z")
+_PIECE = 1 << 16
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -87,8 +89,8 @@ def write_archives(pages: DataFrame, path: str, *, page_id: str = "page_id", url
 
 def _parse(data: bytes, at: int) -> tuple[dict, int]:
     """The record at ``at`` and where it ends; ValueError if a check fails."""
-    head_end = data.find(b"\r\n\r\n", at)
-    if not re.match(rb"WARC/1\.[01]\r\n", data[at:at + 10]) or head_end < 0:
+    head_end = data.find(b"\r\n\r\n", at) if re.match(rb"WARC/1\.[01]\r\n", data[at:at + 10]) else -1
+    if head_end < 0:
         raise ValueError("no record header")
     lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
@@ -115,18 +117,21 @@ def _parse(data: bytes, at: int) -> tuple[dict, int]:
 
 def _member(data: bytes, at: int) -> tuple[list[dict], int]:
     """The records of the gzip member at ``at`` and where it ends."""
-    unpack = zlib.decompressobj(wbits=31)
-    try:
-        inside = unpack.decompress(memoryview(data)[at:])
-    except zlib.error as e:
-        raise ValueError("damaged gzip member") from e
-    if not unpack.eof:
-        raise ValueError("cut off gzip member")
-    found, inner = [], 0
+    unpack, parts, end = zlib.decompressobj(wbits=31), [], at
+    # Piece by piece, as what follows the member is copied when it ends.
+    while not unpack.eof:
+        if end >= len(data):
+            raise ValueError("cut off gzip member")
+        try:
+            parts.append(unpack.decompress(data[end:end + _PIECE]))
+        except zlib.error as e:
+            raise ValueError("damaged gzip member") from e
+        end = min(end + _PIECE, len(data))
+    inside, found, inner = b"".join(parts), [], 0
     while inner < len(inside):
         one, inner = _parse(inside, inner)
         found.append(one)
-    return found, len(data) - len(unpack.unused_data)
+    return found, end - len(unpack.unused_data)
 
 
 def salvage(data: bytes) -> Iterator[dict]:
@@ -141,7 +146,7 @@ def salvage(data: bytes) -> Iterator[dict]:
                 found = [one]
         except ValueError as e:
             if gap is None:
-                if not data[at:].strip(b"\0\r\n"):
+                if _PADDING.match(data, at):
                     return  # padding after the last record
                 gap, problem = at, str(e)
             following = _NEXT.search(data, at + 1)

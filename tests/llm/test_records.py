@@ -2,6 +2,9 @@
 
 import gzip
 import random
+import time
+from fractions import Fraction
+from math import floor
 
 import corpus_pipeline
 from adlake.llm.chat import PART, escape, format_conversations, read_formatted, unescape
@@ -102,3 +105,33 @@ def test_pipeline_keeps_the_columns_and_bears_an_empty_table(spark, work_dir):
         assert rows.count() == left
         if left:
             assert rows.where("doc_id = 3").first().text == "write to [EMAIL]"
+
+
+def test_long_vectors_are_searched_exactly(spark):
+    rng = random.Random(4)
+    rows = [(i, [rng.gauss(0, 1) for _ in range(5)]) for i in range(90)]
+    for i, size in ((7, 1e6), (20, 1e6), (40, 1e12), (41, 1e300)):
+        rows[i] = (i, [size * x for x in rows[i][1]])
+    vectors = quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 64)
+    whole = {i: [floor(Fraction(x) * 64) for x in v] for i, v in rows}
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_k(vectors.where("vec_id % 20 = 0"), vectors, 4).collect()}
+    end = 2**63 - 1
+    for i in range(0, 90, 20):
+        scores = {j: max(-end, min(end, sum(a * b for a, b in zip(whole[i], v)))) for j, v in whole.items() if j != i}
+        assert [found[i, rank][1] for rank in range(1, 5)] == sorted(scores.values(), reverse=True)[:4]
+        assert all(scores[found[i, rank][0]] == found[i, rank][1] for rank in range(1, 5))
+
+
+def test_large_archives_are_read_in_linear_time():
+    noise = random.Random(5)
+    members = [gzip.compress(record(f"urn:{i}", "u", noise.randbytes(3000), None, "2025-01-01T00:00:00Z"), 1) for i in range(6000)]
+    begun = time.process_time()
+    assert sum(1 for _ in salvage(b"".join(members))) == 6000
+    assert time.process_time() - begun < 5
+
+
+def test_pools_are_bounded_by_tokens(spark):
+    docs = spark.createDataFrame([(i, "some words " * 200) for i in range(40)], "doc_id long, text string").coalesce(1)
+    found = pack_documents(docs, vocabulary_path(), pool_tokens=1000).collect()
+    assert {i: sum(r.length for r in found if r.doc_id == i) for i in range(40)} == {r.doc_id: r.doc_tokens for r in found}
+    assert max(sum(r.length for r in found if r.sequence_id == s) for s in {r.sequence_id for r in found}) <= 1024

@@ -1,6 +1,7 @@
 """Operators over whole texts, against brute force on small rows made up for the tests."""
 
 import random
+import time
 import re
 from collections import defaultdict
 
@@ -246,3 +247,15 @@ def test_main_text_ends_elements_without_end_tags():
     assert main_text(f'<dl><dt class="ad">Sale<dd>{prose}<dd class="ad">Sale<dt>Yes</dl>') == f"{prose}\nYes"
     assert main_text(f'<table><tr><td class="menu">Home<td>{prose}</table>') == prose
     assert main_text(f'<div class="ad"><div>Sale</div>Buy <b>now</b></div><p>{prose}') == prose
+
+
+def test_main_text_of_cut_off_and_deep_markup():
+    prose = "The old house stood at the end of the road and it was not clear who had lived in it before the war. " * 2
+    page = f"<p>{prose}</p>"
+    for tail in ("<!-- a > b", "<!-- a", "<script> a > b", "<style>a"):
+        assert main_text(page + tail) == prose.strip()
+    deep = f"<nav>{'<div>' * 600}menu{'</div>' * 600}{prose}</nav>"
+    assert main_text(deep + page) == prose.strip()
+    begun = time.process_time()
+    assert main_text(page + "<b x " * 200_000).startswith(prose.strip())
+    assert time.process_time() - begun < 5
