@@ -13,7 +13,10 @@ automata, with one pass over the texts for each.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import repeat
 
 import ahocorasick
 import pyarrow as pa
@@ -36,38 +39,48 @@ def normalise(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
 
 
-def windows(words: list[bytes], size: int) -> list[bytes]:
+def windows(words: list[int], size: int) -> list[tuple[int, ...]]:
     """All runs of ``size`` words; a shorter item is one window, an empty one has none."""
-    return [b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
-
-
-def build_automaton(items: Iterable[tuple[str, str | None]], size: int) -> ahocorasick.Automaton:
-    """One automaton over the windows of all items; a key's value is (its words, its items)."""
-    owners: dict[bytes, set[str]] = {}
-    for item, text in items:
-        for window in windows(normalise(text), size):
-            owners.setdefault(window, set()).add(item)
-    found = ahocorasick.Automaton()
-    for window, of in owners.items():
-        found.add_word(f" {window.decode('latin-1')} ", (window.count(b" ") + 1, sorted(of)))
-    if owners:
-        found.make_automaton()
-    return found
-
-
-def scan(text: str | None, automaton: ahocorasick.Automaton) -> tuple[int, list[tuple[int, int]], set[str]]:
-    """Number of words, merged word ranges inside a window, and the items whose windows occur."""
-    words = normalise(text)
-    ranges: list[tuple[int, int]] = []
-    items: set[str] = set()
-    if words and len(automaton):
-        joined = f" {b' '.join(words).decode('latin-1')} "
-        seen = upto = 0  # words that end before position upto
-        for end, (length, of) in automaton.iter(joined):
-            seen, upto = seen + joined.count(" ", upto, end), end
-            ranges.append((seen - length, seen))
-            items.update(of)
-    return len(words), merged(ranges), items
+    return [tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))] if words else []
+
+
+class Passages:
+    """One automaton over the windows of all items, on numbered words; a key's value is (its words, its items)."""
+
+    def __init__(self, items: Iterable[tuple[str | None, str | None]], size: int):
+        owners: dict[tuple[int, ...], set[str]] = {}
+        self.numbers: dict[bytes, int] = {}
+        for item, text in items:
+            words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in normalise(text)]
+            for window in windows(words, size):
+                owners.setdefault(window, set()).update(() if item is None else (item,))
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for window, of in owners.items():
+            self.automaton.add_word(window, (len(window), tuple(sorted(of))))
+        if owners:
+            self.automaton.make_automaton()
+
+    def scan(self, text: str | None, least_alone: int = 1) -> tuple[int, list[tuple[int, int]], set[str]]:
+        """Number of words, merged word ranges inside a window, and the items whose windows occur."""
+        words = normalise(text)
+        if not words or not len(self.automaton):
+            return len(words), [], set()
+        # Words that no item has are 0.
+        found = [(end + 1 - length, end + 1, of) for end, (length, of) in
+                 self.automaton.iter(tuple(map(self.numbers.get, words, repeat(0))))]
+        long = merged((a, b) for a, b, _ in found if b - a >= least_alone)
+        if least_alone > 1:
+            edges = [b for _, b in long]
+            touches = lambda a, b: (i := bisect_left(edges, a)) < len(long) and long[i][0] <= b
+            found = [(a, b, of) for a, b, of in found if b - a >= least_alone or touches(a, b)]
+            long = merged((a, b) for a, b, _ in found)
+        return len(words), long, {item for _, _, of in found for item in of}
+
+
+@lru_cache(maxsize=1)
+def _passages(items: tuple[tuple[str | None, str], ...], size: int) -> Passages:
+    """The automaton of the last items asked for: the tasks of a worker share it."""
+    return Passages(items, size)
 
 
 def merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -87,29 +100,33 @@ def _original_spans(text: str, ranges: list[tuple[int, int]]) -> list[tuple[int,
     return [(at[a][0], at[b - 1][1]) for a, b in ranges]
 
 
-def _parts(benchmark: DataFrame, item: str, text: str, limit: int) -> Iterator[list[tuple[str, str]]]:
-    part: list[tuple[str, str]] = []
+def _parts(benchmark: DataFrame, item: str, text: str, limit: int) -> Iterator[tuple[tuple[str | None, str], ...]]:
+    part: list[tuple[str | None, str]] = []
     held = 0
-    rows = benchmark.where(F.col(item).isNotNull() & F.col(text).isNotNull())
+    rows = benchmark.where(F.col(text).isNotNull())
     for row in rows.select(F.col(item).cast("string"), F.col(text)).toLocalIterator():
         if part and held + len(row[1]) > limit:
-            yield part
+            yield tuple(part)
             part, held = [], 0
         part.append((row[0], row[1]))
         held += len(row[1])
-    yield part
+    yield tuple(part)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str = "item_id",
-                       item_text: str = "text", window: int = 10, automaton_chars: int = 5_000_000) -> DataFrame:
+                       item_text: str = "text", window: int = 10, least_alone: int = 1,
+                       automaton_chars: int = 5_000_000) -> DataFrame:
     """The rows of ``docs`` with the benchmark passages that they hold.
 
     Adds ``n_words``, ``n_hit`` (words inside a passage), ``items`` (ids as strings,
     sorted), ``spans`` (character offsets in the text, end exclusive) and ``word_ranges``;
     columns of ``docs`` with these names are replaced.
 
-    Null and empty texts have no words and no hits. Items without an id or without words
-    match nothing; repeated items count once; an empty benchmark hits nothing. Every row of
+    Items of fewer than ``least_alone`` words count only where they touch or overlap a longer hit: an
+    answer such as "yes" occurs in any text, but behind its question it is part of the passage.
+
+    Null and empty texts have no words and no hits. Items without words match nothing; the
+    windows of those without an id count, but they are not listed. Repeated items count once; an empty benchmark hits nothing. Every row of
     ``docs`` comes back once, repeated rows included.
     """
     names = [c.split()[0] for c in re.split(r", (?=\w+ )", HITS)]
@@ -125,19 +142,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, text: str = "te
         schema = schema.fromJson(schema.jsonValue())
         for field in spark.createDataFrame([], HITS).schema:
             schema.add(field)
-        found = found.mapInArrow(_scanner(sent, text, window, kept, names, bool(number)), schema)
+        found = found.mapInArrow(_scanner(sent, text, window, least_alone, kept, names, bool(number)), schema)
     return found
 
 
-def _scanner(sent, text: str, window: int, kept: list[str], names: list[str], again: bool):
+def _scanner(sent, text: str, window: int, least_alone: int, kept: list[str], names: list[str], again: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = build_automaton(sent.value, window)
+        passages = _passages(sent.value, window)
         pairs = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in text_slices(batches, text):
             before = zip(batch["word_ranges"].to_pylist(), batch["items"].to_pylist()) if again else None
             columns: list[list] = [[] for _ in names]
             for value in batch.column(text).to_pylist():
-                n_words, ranges, items = scan(value, automaton)
+                n_words, ranges, items = passages.scan(value, least_alone)
                 if before:
                     old_ranges, old_items = next(before)
                     ranges = merged([*ranges, *((r["start"], r["end"]) for r in old_ranges)])

@@ -98,11 +98,11 @@ def test_contamination_matches_brute_force(spark):
             for item, asked in items:
                 own = split(asked)
                 n = min(10, len(own))
-                for a in range(len(own) - n + 1) if own and item else ():
+                for a in range(len(own) - n + 1) if own else ():
                     for k in range(len(words) - n + 1):
                         if words[k:k + n] == own[a:a + n]:
                             hit |= set(range(k, k + n))
-                            which.add(str(item))
+                            which |= {str(item)} if item else set()
             assert (found[i]["n_words"], found[i]["n_hit"], found[i]["items"]) == (len(words), len(hit), sorted(which))
             if hit:
                 spans = " ".join(text[s["start"]:s["end"]] for s in found[i]["spans"])
@@ -117,9 +117,9 @@ def test_short_benchmark_items_alone_drop_no_document(spark, work_dir):
     items = [(1, "yes"), (2, "42"), (3, long), (4, first), (5, second), (6, None)]
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{work_dir}/benchmark.parquet")
     texts = ["Yes, there were 42 of them.", f"He asked {long}.", f"He asked {first}.", f"1. {first}? 2. {second}?", None,
-             f"{first}; then again, {first}", "42 " * 20]
+             f"{first}; then again, {first}", "42 " * 20, f"{first}? Yes. {second}", f"42 {second} yes 42"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert sorted(by_id(drop_benchmarks(spark, docs, work_dir))) == [0, 2, 4, 5, 6]
+    assert sorted(by_id(drop_benchmarks(spark, docs, work_dir))) == [0, 2, 4, 5, 6, 8]
 
 
 def test_packing_keeps_every_token_once_and_pads_nothing():
