@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.llm.decontamination import WORD, find_contamination
+from adlake.llm.decontamination import find_contamination
 from adlake.llm.jaccard import link_texts
 from adlake.llm.jobs import table, vocabulary_path
 from adlake.llm.packing import pack_documents
@@ -39,10 +39,10 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     """Keep the documents without a passage of ten words from the benchmark.
 
     Items of five to nine words are such a passage only together: side by side, or two different
-    ones in a document. Shorter items, such as the answer "yes", occur in any text and say nothing.
+    ones in a document. Shorter items, such as the answer "yes", occur in any text; they count next to
+    a longer hit.
     """
-    items = table(spark, root, "benchmark").where(F.regexp_count("text", F.lit(WORD)) >= 5)
-    found = find_contamination(docs, items)
+    found = find_contamination(docs, table(spark, root, "benchmark"), least_alone=5)
     passage = F.exists("word_ranges", lambda r: r["end"] - r["start"] >= 10)
     return found.where(~(passage | (F.size("items") > 1) & (F.col("n_hit") >= 10))).select(*docs.columns)
 
