@@ -4,7 +4,8 @@ Names (advertisers, interests) compare ignoring case and accents. First-seen
 order follows the feed position (file, then line, then list position). Each
 name is first reduced per exact spelling, which is a hash aggregate combined
 map-side; only the much smaller per-spelling table is grouped under the
-collation.
+collation. A warehouse that remembers its spellings (``learn_names``) compares
+only those it has never seen; all others meet their id in a hash join.
 """
 
 from __future__ import annotations
@@ -17,18 +18,24 @@ from adlake.functions.ids import number_rows, with_event_ids
 from adlake.functions.text import folded, names_match, split_list, strip_ws
 from adlake.functions.timefn import round_to_second
 from adlake.operators.integrity import first_valid_lines, valid_lines
+from adlake.session import checkpoint_root
 
 FIRST = "first_seen"
+SPELLING = "spelling"
 
 
-def first_spellings(tokens: DataFrame, name: str, position_cols: list[str]) -> DataFrame:
+def spelling_positions(tokens: DataFrame, name: str, position_cols: list[str]) -> DataFrame:
+    """(name, first_seen): one row per exact spelling with the position of its earliest appearance."""
+    return (tokens.where(F.col(name).isNotNull())
+            .groupBy(name).agg(F.min(F.struct(*position_cols)).alias(FIRST)))
+
+
+def merge_spellings(per_spelling: DataFrame, name: str) -> DataFrame:
     """(name, first_seen): one row per name ignoring case and accents.
 
     Each name keeps the spelling of its earliest appearance; ``first_seen`` is
     that appearance's position as a struct, which orders names by appearance.
     """
-    per_spelling = (tokens.where(F.col(name).isNotNull())
-                    .groupBy(name).agg(F.min(F.struct(*position_cols)).alias(FIRST)))
     per_name = per_spelling.groupBy(folded(name).alias("_k")).agg(
         F.min(F.struct(F.col(FIRST), F.col(name))).alias("_m"))
     return per_name.select(F.col(f"_m.{name}").alias(name), F.col(f"_m.{FIRST}").alias(FIRST))
@@ -55,11 +62,33 @@ def merge_dimension(stored: DataFrame, first_seen: DataFrame, name: str, id_col:
     return stored.select(id_col, name).unionByName(new_dimension_rows(stored, first_seen, name, id_col))
 
 
+def learn_names(per_spelling: DataFrame, stored: DataFrame, known: DataFrame, name: str,
+                id_col: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that a dimension gains, and ``(spelling, id)`` of the spellings not in ``known``.
+
+    Known spellings leave by a hash join before any names are compared under the collation.
+    A known spelling's name is stored, so new names are made of unknown spellings alone and
+    get the ids that a comparison of all would give them.
+    """
+    checkpoint_root(stored.sparkSession)
+    unknown = (per_spelling.join(known.select(F.col(SPELLING).alias(name)), name, "left_anti")
+               .select(name, FIRST).checkpoint())
+    new = new_dimension_rows(stored, merge_spellings(unknown, name), name, id_col).checkpoint()
+    names = stored.select(id_col, name).unionByName(new)
+    learned = (unknown.select(F.col(name).alias(SPELLING)).join(names, names_match(SPELLING, name))
+               .groupBy(SPELLING).agg(F.min(id_col).alias(id_col)))
+    return new, learned.checkpoint()
+
+
 # ------------------------------------------------------------ advertisers ---
 
+def advertiser_spellings(campaigns: DataFrame) -> DataFrame:
+    return spelling_positions(campaigns, "advertiser_name", list(S.FEED_ORDER))
+
+
 def advertiser_first_seen(campaigns: DataFrame) -> DataFrame:
     """Every non-NULL advertiser name of the campaign feed, all lines included."""
-    return first_spellings(campaigns, "advertiser_name", list(S.FEED_ORDER))
+    return merge_spellings(advertiser_spellings(campaigns), "advertiser_name")
 
 
 def dim_advertiser(campaigns: DataFrame) -> DataFrame:
@@ -84,20 +113,37 @@ def campaign_attributes(campaigns: DataFrame) -> DataFrame:
     return kept.select(*[F.col(f.name) for f in S.CAMPAIGN.fields if f.name != "advertiser_id"])
 
 
+def spelling_ids(lines: DataFrame, used: str, dimension: DataFrame, name: str, id_col: str) -> DataFrame:
+    """``(spelling, id)`` of the names in ``lines[used]``, matched ignoring case and accents."""
+    spellings = lines.select(F.col(used).alias(SPELLING)).distinct()
+    return (spellings.join(dimension, names_match(spellings[SPELLING], dimension[name]))
+            .select(spellings[SPELLING], dimension[id_col]))
+
+
 def _with_advertiser_ids(lines: DataFrame, advertiser: DataFrame) -> DataFrame:
-    """Campaign lines with ``advertiser_id``, matched ignoring case and accents.
+    """Campaign lines with ``advertiser_id``.
 
     The advertiser table is reduced to one row per spelling used by the lines before the join.
     """
-    spellings = lines.select("advertiser_name").distinct()
-    lookup = (spellings.join(advertiser, names_match(spellings["advertiser_name"], advertiser["advertiser_name"]))
-              .select(spellings["advertiser_name"].alias("_spelling"), advertiser["advertiser_id"]))
-    return lines.join(lookup, lines["advertiser_name"] == lookup["_spelling"], "left").drop("_spelling")
+    lookup = spelling_ids(lines, "advertiser_name", advertiser, "advertiser_name", "advertiser_id")
+    return _by_spelling(lines, "advertiser_name", lookup, "left")
+
+
+def _by_spelling(lines: DataFrame, used: str, spellings: DataFrame, how: str) -> DataFrame:
+    return lines.join(spellings, lines[used] == spellings[SPELLING], how).drop(SPELLING)
 
 
 def dim_campaign(campaigns: DataFrame, advertiser: DataFrame) -> DataFrame:
     """One row per campaign id: its first valid line, with the advertiser's id."""
-    joined = _with_advertiser_ids(kept_campaign_lines(campaigns), advertiser)
+    return _campaign_rows(_with_advertiser_ids(kept_campaign_lines(campaigns), advertiser))
+
+
+def campaigns_by_spelling(campaigns: DataFrame, spellings: DataFrame) -> DataFrame:
+    """``dim_campaign`` with the advertisers' ids looked up by ``(spelling, advertiser_id)``."""
+    return _campaign_rows(_by_spelling(kept_campaign_lines(campaigns), "advertiser_name", spellings, "left"))
+
+
+def _campaign_rows(joined: DataFrame) -> DataFrame:
     return joined.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.CAMPAIGN.fields])
 
 
@@ -147,9 +193,13 @@ def explode_interests(users: DataFrame) -> DataFrame:
     return interest_tokens(kept_user_lines(users)).select("user_id", "pos", "interest")
 
 
+def interest_spellings(tokens: DataFrame) -> DataFrame:
+    return spelling_positions(tokens.withColumnRenamed("interest", "interest_name"), "interest_name",
+                              [*S.FEED_ORDER, "pos"])
+
+
 def interest_first_seen(tokens: DataFrame) -> DataFrame:
-    return first_spellings(tokens.withColumnRenamed("interest", "interest_name"), "interest_name",
-                           [*S.FEED_ORDER, "pos"])
+    return merge_spellings(interest_spellings(tokens), "interest_name")
 
 
 def dim_interest(users: DataFrame) -> DataFrame:
@@ -166,11 +216,12 @@ def merge_interests(tokens: DataFrame, known: DataFrame) -> DataFrame:
 def bridge_user_interest(tokens: DataFrame, interest: DataFrame) -> DataFrame:
     """One row per user and interest, whatever the spelling or repetition."""
     pairs = tokens.select("user_id", "interest").distinct()
-    spellings = pairs.select("interest").distinct()
-    lookup = (spellings.join(interest, names_match(spellings["interest"], interest["interest_name"]))
-              .select(spellings["interest"].alias("_spelling"), interest["interest_id"]))
-    return (pairs.join(lookup, pairs["interest"] == lookup["_spelling"])
-            .select("user_id", "interest_id").distinct())
+    return interests_by_spelling(pairs, spelling_ids(pairs, "interest", interest, "interest_name", "interest_id"))
+
+
+def interests_by_spelling(tokens: DataFrame, spellings: DataFrame) -> DataFrame:
+    """``bridge_user_interest`` with the interests' ids looked up by ``(spelling, interest_id)``."""
+    return _by_spelling(tokens, "interest", spellings, "inner").select("user_id", "interest_id").distinct()
 
 
 # ----------------------------------------------------------------- events ---
