@@ -131,11 +131,15 @@ def bridge_user_interest(spark: SparkSession, root: str) -> DataFrame:
 def fact_ad_event(spark: SparkSession, root: str) -> DataFrame:
     """The impression fact: accepted event lines with stable ids, whole-second times and a boolean click.
 
-    The other lines are written, with their reason, to a quarantine folder.
+    The other lines are written, with their reason, to a quarantine folder. Every line is judged once:
+    both sorts are written in one pass, and the fact is read from the accepted ones.
     """
     wh = Warehouse.from_root(spark, root)
-    _written(Q.quarantined_events(wh), "quarantine")
-    return wh.ad_event
+    judged = Q.classified_feeds(wh)[S.AD_EVENTS].withColumn("accepted", F.col(I.REASON).isNull())
+    path = fresh_work_dir(spark, "judged-events")
+    judged.write.partitionBy("accepted").parquet(path)
+    accepted = spark.read.schema(judged.schema).parquet(path).where("accepted")
+    return N.fact_ad_event(accepted.select(*S.EVENT_FEED.fieldNames()))
 
 
 def campaign_history(spark: SparkSession, root: str) -> DataFrame:
@@ -504,8 +508,8 @@ def stream_hourly_device_metrics(spark: SparkSession, root: str, work_dir: str |
     accepted = SE.accepted_stream(_event_stream(spark, root), wh.campaign_keys, wh.user_keys)
     SE.start_hourly_device_metrics(accepted, f"{base}/hourly", f"{base}/_checkpoint").awaitTermination()
     emitted = spark.read.parquet(f"{base}/hourly")
-    # The feed has fully arrived: hours still open at its end are counted whole.
-    return SE.hourly_device_metrics(emitted, wh.events)
+    # The feed has fully arrived: hours still open at its end are counted whole, and only these.
+    return SE.hourly_device_metrics(emitted, wh.events_since(SE.open_since(emitted)))
 
 
 def stream_budget_alerts(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

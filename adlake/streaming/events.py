@@ -12,18 +12,20 @@ with a checkpoint so that a stop and restart neither loses nor repeats work:
 * ``start_hourly_device_metrics``: hourly windows with a two-hour watermark,
   appended through the exactly-once file sink once the watermark passes.
 * ``start_budget_alerts``: a per-campaign running spend kept in Spark's state
-  store by ``applyInPandasWithState``; a campaign alerts once.
+  store by ``applyInPandasWithState``; a campaign alerts once, and the alert is
+  corrected when more impressions of the very same arrival time follow.
 * ``start_late_event_quarantine``: rows whose hour closed before they arrived
   go to a late table, the others to an on-time table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -131,21 +133,23 @@ def start_hourly_device_metrics(accepted: DataFrame, table: str, checkpoint: str
             .start(table))
 
 
+def open_since(emitted: DataFrame) -> Column:
+    """The start of the first hour after those emitted; hours from there on are still open."""
+    last = emitted.agg(F.max("window_start")).first()[0]
+    return F.lit((last + dt.timedelta(hours=1) if last else dt.datetime.min).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def hourly_device_metrics(emitted: DataFrame, still_open: DataFrame | None = None) -> DataFrame:
     """Emitted hours merged by device name; ``still_open`` adds hours not yet closed.
 
     A replay that ends stops before the last hours close; their counts come
-    from ``still_open`` (all their rows), which the lateness rule allows.
+    from ``still_open``, the events from ``open_since(emitted)`` on.
     """
     rows = emitted.select("window_start", "device", "impressions", "clicks")
     if still_open is not None:
-        pending = (still_open.where(F.col("event_ts").isNotNull())
-                   .groupBy(hour_start("event_ts").alias("window_start"), "device")
-                   .agg(M.impressions().alias("impressions"), M.click_count().alias("clicks")))
-        keys = rows.select("window_start", "device")
-        pending = pending.join(keys, (pending["window_start"] == keys["window_start"])
-                               & pending["device"].eqNullSafe(keys["device"]), "left_anti")
-        rows = rows.unionByName(pending)
+        rows = rows.unionByName(still_open.where(F.col("event_ts").isNotNull())
+                                .groupBy(hour_start("event_ts").alias("window_start"), "device")
+                                .agg(M.impressions().alias("impressions"), M.click_count().alias("clicks")))
     return fold_spellings(rows, ["device"], ["window_start"], ["impressions", "clicks"])
 
 
@@ -156,10 +160,16 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("budget_cents", T.LongType()),
     T.StructField("crossed_at", T.TimestampNTZType()),
     T.StructField("spent_cents", T.LongType()),
+    T.StructField("version", T.LongType()),
 ])
+#: Spend before the newest arrival time, that time and its spend, and the alert as last written.
 ALERT_STATE = T.StructType([
+    T.StructField("spent_before", T.LongType()),
+    T.StructField("newest_us", T.LongType()),
+    T.StructField("newest_cents", T.LongType()),
+    T.StructField("crossed_us", T.LongType()),
     T.StructField("spent_cents", T.LongType()),
-    T.StructField("alerted", T.BooleanType()),
+    T.StructField("version", T.LongType()),
 ])
 
 
@@ -168,36 +178,43 @@ def start_budget_alerts(accepted_lines: DataFrame, budgets: DataFrame, table: st
     """Alert once per campaign when its all-time spend first reaches ``threshold`` percent of budget.
 
     ``accepted_lines`` are accepted feed rows (with received_ts); ``budgets``
-    is (campaign_id, budget) for campaigns with a positive budget.
+    is (campaign_id, budget) for campaigns with a positive budget. A micro-batch
+    may end within an arrival time. The alert is written at once all the same, and
+    a new version of it when the rest of that time changes it; ``budget_alerts``
+    reads the last version.
     """
     priced = (accepted_lines.join(budgets, "campaign_id")
-              .select("campaign_id", "received_ts",
+              .select("campaign_id", F.unix_micros(as_instant("received_ts")).alias("received_us"),
                       F.coalesce(F.col("ad_cost") * 100, F.lit(0)).cast("long").alias("cost_cents"),
                       (F.col("budget") * 100).cast("long").alias("budget_cents"),
                       F.lit(int(round(threshold * 100))).alias("threshold_hundredths")))
     # Defined here so that it ships to the Python workers by value.
     def _crossing(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Advance one campaign's running spend over this micro-batch's rows, in received order."""
-        spent, alerted = state.get if state.exists else (0, False)
+        before, newest, newest_cents, crossed, spent, version = state.get if state.exists else (0, None, 0, None, None, 0)
         # Reduce each chunk to spend per arrival time, so a busy campaign's
         # micro-batch never has to be held row by row.
         parts, budget, threshold = [], 0, 0
+        if newest is not None:
+            parts.append(pd.Series([newest_cents], index=[newest]))
         for chunk in chunks:
-            parts.append(chunk.groupby("received_ts")["cost_cents"].sum())
+            parts.append(chunk.groupby("received_us")["cost_cents"].sum())
             budget = int(chunk["budget_cents"].iloc[0])
             threshold = int(chunk["threshold_hundredths"].iloc[0])
-        per_ts = pd.concat(parts).groupby(level=0).sum().sort_index()
-        if not alerted and budget > 0:
-            running = spent + per_ts.cumsum()
+        per_time = pd.concat(parts).groupby(level=0).sum().sort_index()
+        if crossed is None or crossed == newest:
+            running = before + per_time.cumsum()
             # round(100 * spent / budget, 2) >= threshold, in integer hundredths, halves up.
-            hundredths = (2 * 10000 * running + budget) // (2 * budget)
-            hit = hundredths[hundredths >= threshold]
-            if len(hit):
-                t = hit.index[0]
-                alerted = True
-                yield pd.DataFrame({"campaign_id": [key[0]], "budget_cents": [budget],
-                                    "crossed_at": [t], "spent_cents": [int(running.loc[t])]})
-        state.update((int(spent + per_ts.sum()), alerted))
+            hit = running[(2 * 10000 * running + budget) // (2 * budget) >= threshold]
+            found = (int(hit.index[0]), int(hit.iloc[0])) if len(hit) else (None, None)
+            if found != (crossed, spent):
+                crossed, spent = found
+                version += 1
+                at = None if crossed is None else pd.Timestamp(crossed, unit="us")
+                yield pd.DataFrame({"campaign_id": [key[0]], "budget_cents": [budget], "crossed_at": pd.Series([at], dtype="datetime64[ns]"),
+                                    "spent_cents": pd.Series([spent], dtype="Int64"), "version": [version]})
+        before += int(per_time.iloc[:-1].sum())
+        state.update((before, int(per_time.index[-1]), int(per_time.iloc[-1]), crossed, spent, version))
 
     alerts = priced.groupBy("campaign_id").applyInPandasWithState(
         _crossing, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -207,7 +224,10 @@ def start_budget_alerts(accepted_lines: DataFrame, budgets: DataFrame, table: st
 
 
 def budget_alerts(alert_rows: DataFrame) -> DataFrame:
-    return alert_rows.select(
+    """One row per alerted campaign: the last version of its alert, unless that withdraws it."""
+    last = (alert_rows.groupBy("campaign_id").agg(F.max_by(F.struct("budget_cents", "crossed_at", "spent_cents"), "version").alias("a"))
+            .select("campaign_id", "a.*").where("crossed_at is not null"))
+    return last.select(
         "campaign_id", (F.col("budget_cents").cast("decimal(20,0)") / 100).cast(S.BUDGET).alias("budget"),
         "crossed_at", (F.col("spent_cents").cast("decimal(22,0)") / 100).cast(S.TOTAL).alias("spent_at_crossing"))
 

@@ -1,5 +1,6 @@
 """Streaming jobs: several micro-batches, a stop and a restart from the checkpoint."""
 
+import datetime as dt
 import os
 from collections import Counter
 from decimal import Decimal
@@ -123,6 +124,20 @@ def test_budget_alerts_match_a_replay(spark, setup):
     assert got == want
 
 
+def test_an_arrival_time_cut_across_micro_batches_gives_one_alert(spark, work_dir):
+    # Made up: (campaign, second of arrival, cost), one file for each list.
+    files = [[(1, 1, 50), (1, 2, 30), (2, 1, 90), (3, 1, 80)], [(1, 2, 15), (2, 1, -20), (3, 2, 9)], [(1, 3, 7), (2, 2, 5), (2, 2, 6)]]
+    schema = "campaign_id long, received_ts timestamp_ntz, ad_cost decimal(10,2)"
+    at = lambda s: dt.datetime(2025, 3, 1, 12, 0, s, 250000)
+    budgets = spark.createDataFrame([(c, Decimal(100)) for c in (1, 2, 3)], "campaign_id long, budget decimal(12,2)")
+    for rows in files:
+        spark.createDataFrame([(c, at(s), Decimal(x)) for c, s, x in rows], schema).coalesce(1).write.mode("append").parquet(f"{work_dir}/in")
+        stream = SE.feed_stream(spark, f"{work_dir}/in", schema)
+        SE.start_budget_alerts(stream, budgets, f"{work_dir}/t", f"{work_dir}/c").awaitTermination()
+    got = {r.campaign_id: (r.crossed_at, r.spent_at_crossing) for r in SE.budget_alerts(spark.read.parquet(f"{work_dir}/t")).collect()}
+    assert got == {1: (at(2), 95), 2: (at(2), 81), 3: (at(1), 80)}
+
+
 def test_user_profile_load(spark, setup, tmp_path):
     feeds, _, base = setup
     paths = split_by(feeds.users, F.struct("feed_file", "line_no"), str(tmp_path / "users"))
@@ -148,7 +163,8 @@ def test_hourly_metrics_within_bounds(spark, setup):
                                               f"{out}/t", f"{out}/c")
 
     run_in_two_goes(start, paths, inbox)
-    got = SE.hourly_device_metrics(spark.read.parquet(f"{out}/t"), wh.events)
+    emitted = spark.read.parquet(f"{out}/t")
+    got = SE.hourly_device_metrics(emitted, wh.events_since(SE.open_since(emitted)))
     total = wh.events.where(F.col("event_ts").isNotNull()).count()
     counted = got.agg(F.sum("impressions")).first()[0]
     # Every row is counted at most once; rows dropped as late are few.
