@@ -24,6 +24,7 @@ from adlake.plans import delivery as D
 from adlake.plans import landing_load as LL
 from adlake.plans import load as L
 from adlake.plans import models as MD
+from adlake.plans import planning as P
 from adlake.plans import quality as Q
 from adlake.plans import reports as R
 from adlake.plans import upkeep as U
@@ -324,6 +325,26 @@ def redelivery_overbilling(spark: SparkSession, root: str) -> DataFrame:
     return D.redelivery_overbilling(Warehouse.from_root(spark, root))
 
 
+def bid_cut_simulation(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery, clicks and spend each campaign would have kept with bids 10 to 50 percent lower."""
+    return P.bid_cut_simulation(Warehouse.from_root(spark, root))
+
+
+def frequency_cap_simulation(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions, spend and clicks that caps of 1 to 10 views per user, campaign and 24 hours would have withheld."""
+    return P.frequency_cap_simulation(Warehouse.from_root(spark, root))
+
+
+def revenue_attribution(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Click revenue per campaign, and its share in clicks that its ads prepared for the advertiser."""
+    return P.revenue_attribution(Warehouse.from_root(spark, root), days)
+
+
+def delivery_forecast(spark: SparkSession, root: str, start=None, days: int = 14) -> DataFrame:
+    """Expected and actual impressions of every hour from ``start`` (today unless given) on."""
+    return P.delivery_forecast(Warehouse.from_root(spark, root), start or dt.date.today(), days)
+
+
 def approx_campaign_reach(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct users per campaign from mergeable sketches."""
     return X.approx_campaign_reach(Warehouse.from_root(spark, root))
