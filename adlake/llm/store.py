@@ -6,28 +6,10 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
 
-from adlake.session import fresh_work_dir
+from adlake.session import stored
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write the rows to a new table in the shared checkpoint folder and read them back.
-
-    Cuts the lineage: a lost executor costs no more than the stage that reads the table.
-    The shuffle files behind the table are of no more use then and are given up at once.
-    """
-    spark = df.sparkSession
-    path = fresh_work_dir(spark, label)
-    before = spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stored", "text_slices"]
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], text: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
