@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlake.functions import metrics as M
+from adlake.functions.ids import count_identical
 from adlake.functions.text import folded, split_list, strip_ws
 from adlake.functions.timefn import as_of_date
 from adlake.operators.normalize import EVENT_CONTENT
@@ -107,7 +108,7 @@ def redelivery_overbilling(wh: Warehouse) -> DataFrame:
 
     Lines are one impression when they agree in every column as delivered.
     """
-    lines = wh.accepted_event_lines.groupBy(*EVENT_CONTENT).agg(M.impressions().alias("n"))
+    lines = count_identical(wh.whole_event_lines, EVENT_CONTENT, "n")
     repeats = F.col("n") - 1
     return lines.groupBy("campaign_id").agg(
         F.sum("n").cast("long").alias("impressions"), F.sum(repeats).cast("long").alias("repeats"),
