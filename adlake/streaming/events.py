@@ -37,7 +37,8 @@ from adlake.functions.ids import with_event_ids
 from adlake.functions.timefn import as_instant, as_wall_clock, hour_start
 from adlake.operators import integrity as I
 from adlake.operators.collated import fold_spellings
-from adlake.operators.normalize import EVENT_CONTENT, conform_events
+from adlake.operators.normalize import EVENT_CONTENT, conform_events, date_of_event
+from adlake.session import giving_up_shuffles
 
 LATENESS_HOURS = 2
 LATENESS = f"{LATENESS_HOURS} hours"
@@ -85,9 +86,9 @@ def start_event_load(events: DataFrame, campaign_keys: DataFrame, user_keys: Dat
         accepted = labelled.where(F.col(I.REASON).isNull()).drop(I.REASON).withColumn("_epoch", F.lit(epoch))
         # Ids hash the row, its occurrence among identical rows of the
         # micro-batch and the epoch, which a restart replays unchanged.
-        with_ids = with_event_ids(accepted, EVENT_CONTENT + ["_epoch"])
-        (conform_events(with_ids).hint("rebalance", "event_date").write.mode("overwrite")
-         .partitionBy("event_date").parquet(f"{table}/ingest_epoch={epoch}"))
+        with_ids = with_event_ids(accepted, EVENT_CONTENT + ["_epoch"], near={"_date": date_of_event()})
+        with giving_up_shuffles(batch.sparkSession):
+            (conform_events(with_ids).write.mode("overwrite").partitionBy("event_date").parquet(f"{table}/ingest_epoch={epoch}"))
         (labelled.where(F.col(I.REASON).isNotNull()).write.mode("overwrite")
          .parquet(f"{quarantine}/ingest_epoch={epoch}"))
         labelled.unpersist()
