@@ -1,7 +1,7 @@
 """Gradient-boosted trees for small tables of features, turned into SQL expressions.
 
-Trees have two levels. They are fitted in numpy on a bounded sample and evaluated as
-nested conditions on columns, so that scoring needs no Python on the executors.
+Trees have two levels. They are fitted in numpy on distinct feature values, each weighted by the
+rows that have them, and evaluated as nested conditions on columns, so that scoring needs no Python on the executors.
 """
 
 from __future__ import annotations
@@ -55,13 +55,13 @@ def _grow(rows: dict[str, np.ndarray], slope: np.ndarray, weight: np.ndarray, de
     return Node(0.0, best[1], best[2], *sides)
 
 
-def fit_trees(rows: dict[str, np.ndarray], wanted: np.ndarray, *, trees: int = 12, step: float = 0.4) -> list[Node]:
-    """Trees whose summed values are the log odds that a row is wanted."""
+def fit_trees(rows: dict[str, np.ndarray], wanted: np.ndarray, weight: np.ndarray, *, trees: int = 12, step: float = 0.4) -> list[Node]:
+    """Trees whose summed values are the log odds that a row is wanted; a row counts as often as its weight says."""
     score = np.zeros(len(wanted))
     out = []
     for _ in range(trees):
         chance = 1 / (1 + np.exp(-score))
-        tree = _grow(rows, wanted - chance, chance * (1 - chance), 2, step)
+        tree = _grow(rows, weight * (wanted - chance), weight * chance * (1 - chance), 2, step)
         score = score + tree.predict(rows)
         out.append(tree)
     return out

@@ -138,17 +138,23 @@ def proposed(text: Column) -> Column:
                   ).otherwise(none)
 
 
+def _step(share: Column) -> Column:
+    """A share in nine steps; none and all are steps of their own."""
+    return (F.ceil(share * 7) + F.floor(share)).cast("double")
+
+
 def features(span: Column) -> dict[str, Column]:
-    """Format and context of a candidate."""
+    """Format and context of a candidate, in steps: few distinct values stand for any number of candidates."""
     value, before = span["value"], span["before"]
-    share = lambda pattern: F.length(F.regexp_replace(value, pattern, "")) / F.length(value)
+    share = lambda pattern: _step(F.length(F.regexp_replace(value, pattern, "")) / F.length(value))
     return {
-        "length": F.length(value).cast("double"),
+        # Quarters of a doubling, up to 256 characters.
+        "length": F.least(F.floor(F.log2(F.length(value)) * 4), F.lit(32)).cast("double"),
         "digits": share("[^0-9]"),
         "capitals": share("[^A-Z]"),
         "hexadecimal": share("[^0-9a-f]"),
         "separators": share("[A-Za-z0-9]"),
-        "distinct": F.size(F.array_distinct(F.split(value, ""))) / F.length(value),
+        "distinct": _step(F.size(F.array_distinct(F.split(value, ""))) / F.length(value)),
         "after_sign": F.when(before.rlike("[=:\"']$"), 1.0).otherwise(0.0),
         "named": F.when(before.rlike(r"(?i)token|pass|secret|key|phone|tel|call"), 1.0).otherwise(0.0),
     }
@@ -194,47 +200,57 @@ class SpanModel:
         return chosen
 
 
+def candidate_counts(docs: DataFrame, *, text: str = "text") -> DataFrame:
+    """How many different candidates of all texts share each kind, clearness and features.
+
+    Copies of a text add nothing. The number of rows is bounded by the steps of the features, not by the texts.
+    """
+    texts = docs.where(F.col(text).rlike("[0-9]")).select(F.col(text).alias("text"))
+    spans = texts.select(F.explode(F.concat(checked(F.col("text")), proposed(F.col("text")))).alias("s")).distinct()
+    span, local = F.col("s"), F.col("s.kind") == "local_phone"
+    known = [F.when(~local, c).alias(n) for n, c in features(span).items()]
+    known += [F.when(local, c).alias(n) for n, c in number_features(span).items()]
+    rows = spans.select("s.kind", F.when(is_clear(span), 1.0).otherwise(0.0).alias("wanted"), *known)
+    return rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("n"))
+
+
 def fit_spans(docs: DataFrame, *, text: str = "text", sample_rows: int = 20_000, precision: float = 0.9) -> SpanModel:
-    """Fit on a sample of the candidates: about ``sample_rows`` for each kind, of clear ones and of others.
+    """Fit on all candidates of all texts, counted by their features.
 
-    Rare examples are so in the sample however large the corpus is. Thresholds weigh each
-    candidate by the number that it stands for.
+    So that rare examples tell as much as frequent ones, the trees weigh the clear candidates of a kind, and
+    its others, like ``sample_rows`` candidates if there are more. None is left out, and
+    thresholds count each candidate once.
     Without examples of both sorts, no credential is selected; without clear ones, no local phone number.
     """
-    texts = docs.where(F.col(text).rlike("[0-9]")).select(F.col(text).alias("text"))
-    spans = texts.select(F.explode(F.concat(checked(F.col("text")), proposed(F.col("text")))).alias("s"))
-    spans = spans.select("s", F.when(is_clear(F.col("s")), 1.0).otherwise(0.0).alias("wanted"), F.xxhash64("s").alias("hash"))
-    counts = spans.groupBy("s.kind", "wanted").agg(F.approx_count_distinct("hash").alias("n")).collect()
-    share = F.lit(1.0)
-    for r in counts:
-        if r["n"] > sample_rows:
-            share = F.when((F.col("s.kind") == r["kind"]) & (F.col("wanted") == r["wanted"]), sample_rows / r["n"]).otherwise(share)
-    secret, number = features(F.col("s")), number_features(F.col("s"))
-    rows = (spans.withColumn("share", share).where(F.shiftrightunsigned("hash", 11) < F.col("share") * 2.0**53)
-            .dropDuplicates(["s"]).orderBy("hash")
-            .select("s.kind", "wanted", (1 / F.col("share")).alias("weight"),
-                    *(c.alias(n) for n, c in (secret | number).items())).toArrow())
+    rows = candidate_counts(docs, text=text).toArrow()
+    rows = rows.sort_by([(n, "ascending") for n in rows.column_names])
     columns = {n: rows[n].to_numpy() for n in rows.column_names}
     local = columns["kind"] == "local_phone"
+    balanced = columns["n"].copy()
+    for kind in KINDS:
+        for wanted in (0, 1):
+            sort = (columns["kind"] == kind) & (columns["wanted"] == wanted)
+            balanced[sort] *= min(1.0, sample_rows / max(balanced[sort].sum(), 1.0))
     model = SpanModel()
 
-    own, weight = columns["wanted"][~local], columns["weight"][~local]
+    own, count, weight = (c[~local] for c in (columns["wanted"], columns["n"], balanced))
     if len(own) and own.min() < own.max():
-        known = {n: columns[n][~local] for n in secret}
-        model.trees["secret"] = fit_trees(known, own)
+        known = {n: columns[n][~local] for n in features(F.col("s"))}
+        model.trees["secret"] = fit_trees(known, own, weight)
         here = columns["kind"][~local] == "secret"
         score = _scores(model.trees["secret"], known, len(own))
-        model.least["secret"] = least_score(score[here], own[here], precision, weight[here])
+        model.least["secret"] = least_score(score[here], own[here], precision, count[here])
 
-    own, weight = columns["wanted"][local], columns["weight"][local]
+    own, count, weight = (c[local] for c in (columns["wanted"], columns["n"], balanced))
     if own.any():
-        known = {n: columns[n][local] for n in number}
-        model.trees["local_phone"] = fit_trees(known, own)
+        known = {n: columns[n][local] for n in number_features(F.col("s"))}
+        model.trees["local_phone"] = fit_trees(known, own, weight)
         score = _scores(model.trees["local_phone"], known, len(own))
         # If all numbers of the clear ones' formats are phone numbers, this share of them is clear.
-        others = weight[own == 0].max(initial=0.0) / weight[own == 1].max()
-        clear = (1 / (1 + others * np.exp(-score[own == 1]))).mean()
-        model.least["local_phone"] = least_score(score, own, precision * max(clear, _LEAST_CLEAR), weight)
+        each = count / weight
+        others = each[own == 0].max(initial=0.0) / each[own == 1].max()
+        clear = np.average(1 / (1 + others * np.exp(-score[own == 1])), weights=count[own == 1])
+        model.least["local_phone"] = least_score(score, own, precision * max(clear, _LEAST_CLEAR), count)
     return model
 
 

@@ -185,6 +185,20 @@ def test_rare_credentials_are_learned_from_a_small_sample(spark):
     assert [found[i].text for i in range(2)] == ['token = "[SECRET]"', held_out[1]]
 
 
+def test_a_rare_format_of_phone_numbers_is_learned_among_many(spark):
+    rng = random.Random(10)
+    # Made up: phone numbers in a common and a rare format, and numbers of a table.
+    digits = lambda n: "".join(rng.choices("23456789", k=n))
+    texts = [f"tel: {digits(3)} {digits(3)} {digits(4)} now" for _ in range(3000)]
+    texts += [f"sums {digits(2)} {digits(4)} {digits(4)} now" for _ in range(3000)]
+    texts += [f"tel: {digits(2)}.{digits(4)}.{digits(4)} now" for _ in range(3)]
+    schema = "doc_id long, text string"
+    model = fit_spans(spark.createDataFrame(list(enumerate(texts)), schema), sample_rows=100)
+    held_out = ["ask 12.3456.7890 now", "ask 234 567 8901 now", "sums 12 3456 7890 now"]
+    found = by_id(redact(find_personal_data(spark.createDataFrame(list(enumerate(held_out)), schema), model)))
+    assert [found[i].text for i in range(3)] == ["ask [LOCAL_PHONE] now"] * 2 + [held_out[2]]
+
+
 def test_severity_finds_held_out_texts(spark):
     rng = random.Random(4)
     # Made up: "grim..." words stand for insults.
