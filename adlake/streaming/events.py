@@ -11,9 +11,9 @@ with a checkpoint so that a stop and restart neither loses nor repeats work:
   checkpoint) whose complete result replaces the totals table every batch.
 * ``start_hourly_device_metrics``: hourly windows with a two-hour watermark,
   appended through the exactly-once file sink once the watermark passes.
-* ``start_budget_alerts``: a per-campaign running spend kept in Spark's state
-  store by ``applyInPandasWithState``; a campaign alerts once, and the alert is
-  corrected when more impressions of the very same arrival time follow.
+* ``start_budget_alerts``: a per-campaign running spend, kept per epoch beside
+  the checkpoint's logs; a campaign alerts once, and the alert is corrected
+  when more impressions of the very same arrival time follow.
 * ``start_late_event_quarantine``: rows whose hour closed before they arrived
   go to a late table, the others to an on-time table.
 """
@@ -21,15 +21,12 @@ with a checkpoint so that a stop and restart neither loses nor repeats work:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from adlake import schema as S
 from adlake.functions import metrics as M
@@ -156,22 +153,48 @@ def hourly_device_metrics(emitted: DataFrame, still_open: DataFrame | None = Non
 
 # --------------------------------------------------------- budget alerts ---
 
-ALERT_SCHEMA = T.StructType([
-    T.StructField("campaign_id", T.LongType()),
-    T.StructField("budget_cents", T.LongType()),
-    T.StructField("crossed_at", T.TimestampNTZType()),
-    T.StructField("spent_cents", T.LongType()),
-    T.StructField("version", T.LongType()),
-])
-#: Spend before the newest arrival time, that time and its spend, and the alert as last written.
-ALERT_STATE = T.StructType([
-    T.StructField("spent_before", T.LongType()),
-    T.StructField("newest_us", T.LongType()),
-    T.StructField("newest_cents", T.LongType()),
-    T.StructField("crossed_us", T.LongType()),
-    T.StructField("spent_cents", T.LongType()),
-    T.StructField("version", T.LongType()),
-])
+#: A campaign's alert as last changed, and in which epoch; spend before the newest arrival time, that time and its spend.
+ALERT_STATE = ("campaign_id long, budget_cents long, crossed_at timestamp_ntz, spent_cents long, version long, "
+               "cents_before long, newest timestamp_ntz, newest_cents long")
+
+
+def advance_spend(lines: DataFrame, budgets: DataFrame, held: DataFrame, epoch: int, threshold: float) -> DataFrame:
+    """The state of every campaign after a micro-batch, from the state ``held`` before it.
+
+    Spend is summed per arrival time, running totals are formed within each day and over the
+    days, so a busy campaign's arrivals are spread over its days. They are shuffled once, by campaign and day.
+    """
+    cents = lambda amount: F.coalesce(F.col(amount) * 100, F.lit(0)).cast("long")
+    moments = (lines.where(F.col("received_ts").isNotNull()).select("campaign_id", "received_ts", cents("ad_cost").alias("cents"))
+               .unionByName(held.where(F.col("newest").isNotNull()).select(
+                   "campaign_id", F.col("newest").alias("received_ts"), F.col("newest_cents").alias("cents")))
+               .withColumn("day", F.to_date("received_ts")).repartition("campaign_id", "day")
+               .groupBy("campaign_id", "day", "received_ts").agg(F.sum("cents").alias("cents")))
+    by_day = Window.partitionBy("campaign_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    accounts = (budgets.select("campaign_id", cents("budget").alias("new_budget")).join(held, "campaign_id", "full_outer")
+                .withColumn("budget_cents", F.coalesce("new_budget", "budget_cents")).drop("new_budget"))
+    days = (moments.groupBy("campaign_id", "day").agg(F.sum("cents").alias("cents"))
+            .withColumn("days_before", F.coalesce(F.sum("cents").over(by_day), F.lit(0))).drop("cents")
+            .join(accounts.select("campaign_id", "budget_cents", "cents_before"), "campaign_id"))
+    in_day = Window.partitionBy("campaign_id", "day").orderBy("received_ts").rowsBetween(Window.unboundedPreceding, 0)
+    spent = F.coalesce("cents_before", F.lit(0)) + F.col("days_before") + F.col("upto")
+    # round(100 * spent / budget, 2) >= threshold, in whole hundredths, halves up.
+    reached = 20000 * F.col("spent").cast("decimal(28,0)") + F.col("budget_cents") >= (
+        2 * int(round(threshold * 100)) * F.col("budget_cents").cast("decimal(28,0)"))
+    after = (moments.withColumn("upto", F.sum("cents").over(in_day)).join(days, ["campaign_id", "day"]).withColumn("spent", spent)
+             .groupBy("campaign_id").agg(
+                 F.max(F.struct("received_ts", "cents", "spent")).alias("last"),
+                 F.min(F.when(reached, F.struct("received_ts", "spent"))).alias("found")))
+    # An alert stands once a later arrival time has come.
+    is_open = F.col("crossed_at").isNull() | (F.col("crossed_at") == F.col("newest"))
+    changed = is_open & ~(F.col("found.received_ts").eqNullSafe(F.col("crossed_at")) & F.col("found.spent").eqNullSafe(F.col("spent_cents")))
+    return accounts.join(after, "campaign_id").select(
+        "campaign_id", "budget_cents",
+        F.when(is_open, F.col("found.received_ts")).otherwise(F.col("crossed_at")).alias("crossed_at"),
+        F.when(is_open, F.col("found.spent")).otherwise(F.col("spent_cents")).alias("spent_cents"),
+        F.when(changed, F.lit(epoch)).otherwise(F.col("version")).cast("long").alias("version"),
+        (F.col("last.spent") - F.col("last.cents")).alias("cents_before"),
+        F.col("last.received_ts").alias("newest"), F.col("last.cents").alias("newest_cents"))
 
 
 def start_budget_alerts(accepted_lines: DataFrame, budgets: DataFrame, table: str, checkpoint: str,
@@ -182,46 +205,24 @@ def start_budget_alerts(accepted_lines: DataFrame, budgets: DataFrame, table: st
     is (campaign_id, budget) for campaigns with a positive budget. A micro-batch
     may end within an arrival time. The alert is written at once all the same, and
     a new version of it when the rest of that time changes it; ``budget_alerts``
-    reads the last version.
+    reads the last version. Each epoch starts from the state that the one before it
+    stored, so a replayed epoch writes the same alerts again in their place.
     """
-    priced = (accepted_lines.join(budgets, "campaign_id")
-              .select("campaign_id", F.unix_micros(as_instant("received_ts")).alias("received_us"),
-                      F.coalesce(F.col("ad_cost") * 100, F.lit(0)).cast("long").alias("cost_cents"),
-                      (F.col("budget") * 100).cast("long").alias("budget_cents"),
-                      F.lit(int(round(threshold * 100))).alias("threshold_hundredths")))
-    # Defined here so that it ships to the Python workers by value.
-    def _crossing(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Advance one campaign's running spend over this micro-batch's rows, in received order."""
-        before, newest, newest_cents, crossed, spent, version = state.get if state.exists else (0, None, 0, None, None, 0)
-        # Reduce each chunk to spend per arrival time, so a busy campaign's
-        # micro-batch never has to be held row by row.
-        parts, budget, threshold = [], 0, 0
-        if newest is not None:
-            parts.append(pd.Series([newest_cents], index=[newest]))
-        for chunk in chunks:
-            parts.append(chunk.groupby("received_us")["cost_cents"].sum())
-            budget = int(chunk["budget_cents"].iloc[0])
-            threshold = int(chunk["threshold_hundredths"].iloc[0])
-        per_time = pd.concat(parts).groupby(level=0).sum().sort_index()
-        if crossed is None or crossed == newest:
-            running = before + per_time.cumsum()
-            # round(100 * spent / budget, 2) >= threshold, in integer hundredths, halves up.
-            hit = running[(2 * 10000 * running + budget) // (2 * budget) >= threshold]
-            found = (int(hit.index[0]), int(hit.iloc[0])) if len(hit) else (None, None)
-            if found != (crossed, spent):
-                crossed, spent = found
-                version += 1
-                at = None if crossed is None else pd.Timestamp(crossed, unit="us")
-                yield pd.DataFrame({"campaign_id": [key[0]], "budget_cents": [budget], "crossed_at": pd.Series([at], dtype="datetime64[ns]"),
-                                    "spent_cents": pd.Series([spent], dtype="Int64"), "version": [version]})
-        before += int(per_time.iloc[:-1].sum())
-        state.update((before, int(per_time.index[-1]), int(per_time.iloc[-1]), crossed, spent, version))
-
-    alerts = priced.groupBy("campaign_id").applyInPandasWithState(
-        _crossing, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
-    return (alerts.writeStream.outputMode("append").format("parquet")
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
-            .start(table))
+
+    def advance(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        held = (spark.read.schema(ALERT_STATE).parquet(f"{checkpoint}/spend/epoch={epoch - 1}") if epoch
+                else spark.createDataFrame([], ALERT_STATE))
+        state = f"{checkpoint}/spend/epoch={epoch}"
+        with giving_up_shuffles(spark):
+            advance_spend(batch, budgets, held, epoch, threshold).write.mode("overwrite").parquet(state)
+        (spark.read.schema(ALERT_STATE).parquet(state).where(F.col("version") == epoch)
+         .select("campaign_id", "budget_cents", "crossed_at", "spent_cents", "version")
+         .write.mode("overwrite").parquet(f"{table}/ingest_epoch={epoch}"))
+
+    lines = accepted_lines.select("campaign_id", "received_ts", "ad_cost")
+    return (lines.writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def budget_alerts(alert_rows: DataFrame) -> DataFrame:

@@ -138,6 +138,20 @@ def test_an_arrival_time_cut_across_micro_batches_gives_one_alert(spark, work_di
     assert got == {1: (at(2), 95), 2: (at(2), 81), 3: (at(1), 80)}
 
 
+def test_spend_advances_over_days_without_python_workers(spark):
+    # Made up: (campaign, day of arrival, cost); campaign 1 has spent 50 before.
+    at = lambda day: dt.datetime(2025, 3, day, 12)
+    lines = spark.createDataFrame([(c, at(d), Decimal(x)) for c, d, x in [(1, 2, 20), (1, 3, 15), (1, 4, 5), (2, 2, 70), (2, 5, 9)]],
+                                  "campaign_id long, received_ts timestamp_ntz, ad_cost decimal(10,2)").localCheckpoint()
+    budgets = spark.createDataFrame([(c, Decimal(100)) for c in (1, 2)], "campaign_id long, budget decimal(12,2)").localCheckpoint()
+    held = spark.createDataFrame([(1, 10000, None, None, None, 4000, at(1), 1000)], SE.ALERT_STATE).localCheckpoint()
+    after = SE.advance_spend(lines, budgets, held, 7, 80)
+    plan = after._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+    assert {tuple(r) for r in after.collect()} == {
+        (1, 10000, at(3), 8500, 7, 8500, at(4), 500), (2, 10000, None, None, None, 7000, at(5), 900)}
+
+
 def test_user_profile_load(spark, setup, tmp_path):
     feeds, _, base = setup
     paths = split_by(feeds.users, F.struct("feed_file", "line_no"), str(tmp_path / "users"))
