@@ -9,7 +9,7 @@ from adlake.functions import metrics as M
 from adlake.functions.ids import count_identical
 from adlake.functions.text import folded, split_list, strip_ws
 from adlake.functions.timefn import as_of_date
-from adlake.operators.normalize import EVENT_CONTENT
+from adlake.operators.normalize import EVENT_CONTENT, conform_events
 from adlake.plans.warehouse import Warehouse
 from adlake.schema import TOTAL
 
@@ -49,24 +49,32 @@ def campaign_pacing(wh: Warehouse, as_of=None) -> DataFrame:
 def ctr_by_exposure(wh: Warehouse) -> DataFrame:
     """Click-through rate of a user's first, second and every later view of one campaign.
 
-    A view's number is 1 plus the user's earlier views of the campaign. Earlier
-    days are counted from daily totals and only views of one day are ordered, so
-    a pair with very many views is spread over its days.
+    A view's number is its rank by time among the user's views of the campaign. A pair of
+    user and campaign with a large share of all views is ranked day by day, after the views of its earlier
+    days, so that no task holds it whole.
     """
     pair = ["campaign_id", "user_id"]
-    moments = (wh.events.where(F.col("event_ts").isNotNull()).groupBy(*pair, "event_date", "event_ts")
-               .agg(M.impressions().alias("n"), M.click_count().alias("clicks")))
-    earlier = lambda keys, by: Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
-    days = moments.groupBy(*pair, "event_date").agg(F.sum("n").alias("n")).select(
-        *pair, "event_date", F.coalesce(F.sum("n").over(earlier(pair, "event_date")), F.lit(0)).alias("_days_before"))
-    in_day = moments.withColumn(
-        "_before", F.coalesce(F.sum("n").over(earlier([*pair, "event_date"], "event_ts")), F.lit(0)))
-    exposure = (F.col("_days_before") + F.col("_before") + 1).cast("long")
-    return (in_day.join(days, [*pair, "event_date"]).groupBy(exposure.alias("exposure"))
-            .agg(F.sum("n").cast("long").alias("impressions"), F.sum("clicks").cast("long").alias("clicks"))
+    views = (conform_events(wh.whole_event_lines).where(F.col("event_ts").isNotNull())
+             .select(*pair, "event_date", "event_ts", "was_clicked"))
+    by_day = Window.partitionBy(*pair).orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (_views_of_busy_pairs(views, pair).groupBy(*pair, "event_date").agg(M.impressions().alias("n"))
+               .select(*pair, "event_date", F.sum("n").over(by_day).alias("_earlier")))
+    # At most a thousand pairs have a row for each of their days. No two days of a pair have the same number of earlier views.
+    spread = (views.join(F.broadcast(earlier), [*pair, "event_date"], "left")
+              .select(*pair, "event_ts", "was_clicked", F.coalesce("_earlier", F.lit(0)).alias("_earlier")))
+    rank = F.rank().over(Window.partitionBy(*pair, "_earlier").orderBy("event_ts"))
+    return (spread.select((F.col("_earlier") + rank).cast("long").alias("exposure"), "was_clicked")
+            .groupBy("exposure").agg(M.impressions().alias("impressions"), M.click_count().alias("clicks"))
             .withColumn("ctr", M.ctr("clicks", "impressions")))
 
 
+def _views_of_busy_pairs(views: DataFrame, pair: list[str]) -> DataFrame:
+    """The views of every pair that has more than a thousandth of all, and of some others."""
+    marked = views.withColumn("_pair", F.xxhash64(*pair))
+    busy = marked.stat.freqItems(["_pair"], 0.001).select(F.explode("_pair_freqItems").alias("_pair"))
+    return marked.join(F.broadcast(busy), "_pair", "left_semi")
+
+
 def _criteria(text: str) -> tuple[Column, Column]:
     """The age ranges and the topics of a comma-separated targeting text."""
     items = F.filter(F.transform(split_list(text), strip_ws), lambda i: (i != "") & ~i.contains("="))
