@@ -6,7 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from adlake import jobs
+from adlake import jobs, session
+from adlake.functions import ids
+from adlake.operators import integrity as I
 from adlake.plans import load as L
 from adlake.plans.warehouse import Warehouse
 from adlake.sources import tables as TB
@@ -48,6 +50,19 @@ def test_load_then_rerun_adds_nothing(spark, work_dir):
         Counter(tuple(r) for r in wh.ad_event.collect())
 
 
+def test_a_load_looks_up_ids_and_prepares_the_fact_once(spark, work_dir, monkeypatch):
+    steps, stored = [], session.stored
+
+    def noted(df, label):
+        steps.append(label)
+        return stored(df, label)
+
+    monkeypatch.setattr(I, "stored", noted)
+    monkeypatch.setattr(ids, "stored", noted)
+    L.load_warehouse(spark, Feeds.read(spark, scale_dir(SMALL)), work_dir, "b1")
+    assert sorted(steps) == ["repeated-hashes", "unknown-campaign_id", "unknown-user_id"]
+
+
 def test_missing_column_fails_before_any_write(spark, tmp_path):
     root = scale_dir(SMALL)
     bad = str(tmp_path / "feeds")
